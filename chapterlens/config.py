@@ -40,6 +40,11 @@ BOOK_ATTRIBUTES = (
     "name", "author", "mask_level", "fee_flag", "ncp", "by", "tf", "fc", "ii", "ci",
 )
 
+# Column order of the documented wide book profile.
+BOOK_PROFILE_ATTRS = (
+    "name", "author", "ncp", "mask_level", "fee_flag", "by", "tf", "fc", "ii", "ci",
+)
+
 # Book type values as they appear in the log (exact strings).
 BOOK_TYPE_PAY_PER_CHAPTER = "按章计费"
 BOOK_TYPE_SUBSCRIPTION = "包月"

@@ -36,13 +36,20 @@ def event_field(key: str) -> Column:
     return value
 
 
-def select_event_fields(read_log: DataFrame, keys: Iterable[str] = C.EVENT_KEYS) -> DataFrame:
-    """``ds`` plus the named fields of every parseable raw line, as text."""
+def select_event_fields(
+    read_log: DataFrame, keys: Iterable[str] = C.EVENT_KEYS, headers: Iterable[str] = ()
+) -> DataFrame:
+    """``ds`` plus the named fields of every parseable raw line, as text.
+
+    ``headers`` adds raw header fields by name (as ``header_<name>``), for
+    checks that need the header even when a parameter shadows it.
+    """
     keys = [k.strip() for k in keys]
-    return split_lines(read_log).select("ds", *[event_field(k).alias(k) for k in keys])
+    raw = [header(C.READ_LOG_HEADERS.index(h)).alias(f"header_{h}") for h in headers]
+    return split_lines(read_log).select("ds", *[event_field(k).alias(k) for k in keys], *raw)
 
 
-def normalize_reads(fields: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def normalize_reads(fields: DataFrame, rules: Rules = DEFAULT_RULES, keep: Iterable[str] = ()) -> DataFrame:
     """Book, app, reader, chapter and area of every read, with its type fields.
 
     * ``book_id`` is ``i_`` + gid, or '' when gid is '' or '0' (textual test).
@@ -63,6 +70,7 @@ def normalize_reads(fields: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         "usertype",
         "booktype",
         F.col("ischapterincharged").alias("flag"),
+        *keep,
     )
 
 
