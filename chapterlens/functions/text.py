@@ -18,20 +18,31 @@ _BAG_TRIM_CLASS = r"[\x00\x01\x04-\x20]"
 
 _INT_PATTERN = r"^[+-]?[0-9]+\z"
 
+# Every character up to the space character, removed from the ends of keys.
+_KEY_TRIM_CHARS = "".join(chr(i) for i in range(0x21))
+
 
 def literal_regex(text: str) -> str:
     """A Java regular expression that matches ``text`` literally."""
     return r"\Q" + text + r"\E"
 
 
+_REGEX_META = set(".$|()[{^?*+\\")
+
+
 def split_keep_empty(col: Column, sep: str) -> Column:
-    """Split on a literal separator, keeping empty and trailing fields."""
-    return F.split(col, literal_regex(sep), -1)
+    """Split on a literal separator, keeping empty and trailing fields.
+
+    A single ordinary character is passed as is: the JVM splits on it without
+    compiling a regular expression for every row.
+    """
+    pattern = sep if len(sep) == 1 and sep not in _REGEX_META else literal_regex(sep)
+    return F.split(col, pattern, -1)
 
 
 def trim_key(col: Column) -> Column:
     """Remove control characters and spaces from both ends of a key."""
-    return F.regexp_replace(col, rf"^{_TRIM_CLASS}+|{_TRIM_CLASS}+\z", "")
+    return F.btrim(col, F.lit(_KEY_TRIM_CHARS))
 
 
 def is_blank(col: Column) -> Column:
@@ -78,6 +89,38 @@ def has_param(bag: Column, key: str) -> Column:
     return bag.rlike(_param_pattern(key))
 
 
+def bag_keys(bag: Column) -> Column:
+    """Trimmed keys of a parameter bag's entries, last entry first."""
+    entries = F.split(bag, "\x02", -1)
+    return F.reverse(F.transform(entries, lambda e: F.btrim(F.substring_index(e, "\x03", 1), F.lit(_KEY_TRIM_CHARS))))
+
+
+def bag_values(bag: Column) -> Column:
+    """Values of a parameter bag's entries, last entry first.
+
+    The value is the text between the first and second ``\x03`` of an entry,
+    or '' when the entry has no ``\x03``.
+    """
+    entries = F.split(bag, "\x02", -1)
+
+    def value(e: Column) -> Column:
+        after = F.substring(e, F.instr(e, "\x03") + 1, 1 << 30)
+        return F.when(F.instr(e, "\x03") > 0, F.substring_index(after, "\x03", 1)).otherwise(F.lit(""))
+
+    return F.reverse(F.transform(entries, value))
+
+
+def pick_param(keys_last_first: Column, values_last_first: Column, key: str) -> Column:
+    """Value of the last entry whose key is ``key``; '' when there is none."""
+    position = F.array_position(keys_last_first, F.lit(key)).cast("int")
+    return F.coalesce(F.try_element_at(values_last_first, position), F.lit(""))
+
+
+def has_key(keys_last_first: Column, key: str) -> Column:
+    """True when some entry has the key."""
+    return F.array_position(keys_last_first, F.lit(key)) > 0
+
+
 def last_key_wins_map(entries: Column) -> Column:
     """Build a map from an array of ``struct(k, v)``; a later duplicate key wins.
 
@@ -95,15 +138,12 @@ def last_key_wins_map(entries: Column) -> Column:
 
 
 def param_map(bag: Column) -> Column:
-    """Parse a whole parameter bag into a ``map<string,string>``."""
-    entries = F.transform(
-        split_keep_empty(bag, "\x02"),
-        lambda e: F.struct(
-            trim_key(F.substring_index(e, "\x03", 1)).alias("k"),
-            F.coalesce(F.try_element_at(split_keep_empty(e, "\x03"), F.lit(2)), F.lit("")).alias("v"),
-        ),
-    )
-    return last_key_wins_map(entries)
+    """Parse a whole parameter bag into a ``map<string,string>`` (last entry of a key wins)."""
+    keys = bag_keys(bag)
+    pairs = F.arrays_zip(keys.alias("k"), bag_values(bag).alias("v"))
+    # Entries are last-first, so the first occurrence of a key is the one that wins.
+    winners = F.filter(pairs, lambda p, i: F.array_position(keys, p["k"]) == i + 1)
+    return F.map_from_entries(winners)
 
 
 def attribute_map(fields: Column) -> Column:
@@ -115,7 +155,7 @@ def attribute_map(fields: Column) -> Column:
     pairs = F.transform(
         F.sequence(F.lit(1), F.greatest(F.lit(1), F.floor((F.size(fields) - 1) / 2).cast("int"))),
         lambda j: F.struct(
-            trim_key(F.try_element_at(fields, 2 * j)).alias("k"),
+            F.btrim(F.try_element_at(fields, 2 * j), F.lit(_KEY_TRIM_CHARS)).alias("k"),
             F.try_element_at(fields, 2 * j + 1).alias("v"),
         ),
     )

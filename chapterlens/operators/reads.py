@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from chapterlens import config as C
 from chapterlens.config import DEFAULT_RULES, Rules
 from chapterlens.functions import classify
-from chapterlens.functions.text import has_param, lenient_int, param_value
-from chapterlens.sources.read_log import header, params_text, split_lines
+from chapterlens.functions.text import bag_keys, bag_values, has_key, lenient_int, pick_param, split_keep_empty
 
 NORMALIZED_COLUMNS = (
     "ds", "book_id", "app_id", "reader_id", "chapter", "area", "usertype", "booktype", "flag",
@@ -24,29 +23,53 @@ NORMALIZED_COLUMNS = (
 READ_COLUMNS = ("ds", "book_id", "app_id", "reader_id", "chapter", "area", "category")
 
 
-def event_field(key: str) -> Column:
-    """One named field of a split read line.
-
-    The parameter of that key if present, else the header of that name, else ''.
-    """
-    value = param_value(params_text(), key)
-    if key in C.READ_LOG_HEADERS:
-        position = C.READ_LOG_HEADERS.index(key)
-        return F.when(has_param(params_text(), key), value).otherwise(header(position))
-    return value
-
-
 def select_event_fields(
     read_log: DataFrame, keys: Iterable[str] = C.EVENT_KEYS, headers: Iterable[str] = ()
 ) -> DataFrame:
     """``ds`` plus the named fields of every parseable raw line, as text.
 
-    ``headers`` adds raw header fields by name (as ``header_<name>``), for
-    checks that need the header even when a parameter shadows it.
+    A field is the parameter of that key if present, else the header of that
+    name, else ''.  ``headers`` adds raw header fields by name (as
+    ``header_<name>``), for checks that need the header itself.
+
+    Each line is split once and its parameter bag turned into key and value
+    arrays once.  The fields are produced by a one-row generator: filters that
+    later jobs place on these fields (valid reads, one app, one day) are then
+    evaluated on the produced values and are not pushed below the parser, where
+    the optimizer would inline and re-run the parsing for every predicate.
     """
     keys = [k.strip() for k in keys]
-    raw = [header(C.READ_LOG_HEADERS.index(h)).alias(f"header_{h}") for h in headers]
-    return split_lines(read_log).select("ds", *[event_field(k).alias(k) for k in keys], *raw)
+    fields = split_keep_empty(F.col("line"), C.FIELD_SEP)
+    parsed = read_log.select(
+        "ds",
+        F.size(fields).alias("n_fields"),
+        fields.alias("f"),
+    ).select(
+        "ds",
+        "n_fields",
+        "f",
+        bag_keys(F.get(F.col("f"), C.PARAMS_POSITION)).alias("bag_keys"),
+        bag_values(F.get(F.col("f"), C.PARAMS_POSITION)).alias("bag_values"),
+    )
+
+    def field(key: str) -> Column:
+        value = pick_param(F.col("bag_keys"), F.col("bag_values"), key)
+        if key in C.READ_LOG_HEADERS:
+            fallback = F.get(F.col("f"), C.READ_LOG_HEADERS.index(key))
+            return F.when(has_key(F.col("bag_keys"), key), value).otherwise(fallback)
+        return value
+
+    record = F.struct(
+        F.col("ds").alias("ds"),
+        F.col("n_fields").alias("n_fields"),
+        *[field(k).alias(k) for k in keys],
+        *[F.get(F.col("f"), C.READ_LOG_HEADERS.index(h)).alias(f"header_{h}") for h in headers],
+    )
+    return (
+        parsed.select(F.inline(F.array(record)))
+        .where(F.col("n_fields") >= C.READ_LOG_MIN_FIELDS)
+        .drop("n_fields")
+    )
 
 
 def normalize_reads(fields: DataFrame, rules: Rules = DEFAULT_RULES, keep: Iterable[str] = ()) -> DataFrame:

@@ -31,12 +31,12 @@ def split_lines(read_log: DataFrame) -> DataFrame:
 
 def header(position: int) -> Column:
     """A header field of a split line, by 0-based position."""
-    return F.col(FIELDS)[position]
+    return F.get(F.col(FIELDS), position)
 
 
 def params_text() -> Column:
     """The raw parameter bag of a split line."""
-    return F.col(FIELDS)[C.PARAMS_POSITION]
+    return F.get(F.col(FIELDS), C.PARAMS_POSITION)
 
 
 def ingest_read_log(read_log: DataFrame) -> DataFrame:
