@@ -47,7 +47,7 @@ def trim_key(col: Column) -> Column:
 
 def is_blank(col: Column) -> Column:
     """True when the text is empty or holds only spaces and control characters."""
-    return col.rlike(rf"^{_TRIM_CLASS}*\z")
+    return F.btrim(col, F.lit(_KEY_TRIM_CHARS)) == ""
 
 
 def lenient_int(col: Column) -> Column:
@@ -113,7 +113,8 @@ def bag_values(bag: Column) -> Column:
 def pick_param(keys_last_first: Column, values_last_first: Column, key: str) -> Column:
     """Value of the last entry whose key is ``key``; '' when there is none."""
     position = F.array_position(keys_last_first, F.lit(key)).cast("int")
-    return F.coalesce(F.try_element_at(values_last_first, position), F.lit(""))
+    # Position 0 (absent key) gives index -1, which ``get`` turns into null.
+    return F.coalesce(F.get(values_last_first, position - 1), F.lit(""))
 
 
 def has_key(keys_last_first: Column, key: str) -> Column:
@@ -152,12 +153,27 @@ def attribute_map(fields: Column) -> Column:
     ``fields`` is the whole split line; position 1 holds the first key.  A final
     key with no value is ignored and the last value of a repeated key wins.
     """
-    pairs = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.lit(1), F.floor((F.size(fields) - 1) / 2).cast("int"))),
-        lambda j: F.struct(
-            F.btrim(F.try_element_at(fields, 2 * j), F.lit(_KEY_TRIM_CHARS)).alias("k"),
-            F.try_element_at(fields, 2 * j + 1).alias("v"),
-        ),
+    keys, values = attribute_arrays(fields)
+    return last_first_map(keys, values)
+
+
+def last_first_map(keys_last_first: Column, values_last_first: Column) -> Column:
+    """Map from parallel key and value arrays ordered last pair first.
+
+    The first occurrence of a key in this order is the last one of the line,
+    which is the one that wins.
+    """
+    pairs = F.arrays_zip(keys_last_first.alias("k"), values_last_first.alias("v"))
+    winners = F.filter(pairs, lambda p, i: F.array_position(keys_last_first, p["k"]) == i + 1)
+    return F.map_from_entries(winners)
+
+
+def attribute_arrays(fields: Column) -> tuple[Column, Column]:
+    """Trimmed keys and their values of a split catalog line, last pair first."""
+    n = F.size(fields)
+    keys = F.transform(
+        F.filter(fields, lambda x, i: (i % 2 == 1) & (i + 1 < n)),
+        lambda k: F.btrim(k, F.lit(_KEY_TRIM_CHARS)),
     )
-    pairs = F.filter(pairs, lambda p: p["v"].isNotNull())
-    return last_key_wins_map(pairs)
+    values = F.filter(fields, lambda x, i: (i % 2 == 0) & (i > 0))
+    return F.reverse(keys), F.reverse(values)

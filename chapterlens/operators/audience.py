@@ -48,6 +48,15 @@ def daily_active_users(visits: DataFrame, days: DataFrame, rules: Rules = DEFAUL
     )
 
 
+def audience_grain(reads: DataFrame) -> DataFrame:
+    """Distinct (day, app, category, book, reader, chapter) of valid reads.
+
+    App and category totals are distinct counts, so they are the same over this
+    set; deriving both from it lets Spark parse and shuffle the reads once.
+    """
+    return reads.select("ds", "app_id", "category", "book_id", "reader_id", "chapter").distinct()
+
+
 def audience_measures() -> list:
     """Distinct books, readers and (book, reader, chapter) triples."""
     return [
@@ -77,3 +86,34 @@ def category_grid(totals: DataFrame, days: DataFrame, rules: Rules = DEFAULT_RUL
     return grid.join(totals, ["ds", "app_id", "category"], "left").select(
         "ds", "app_id", "category", *[F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m) for m in measures]
     )
+
+
+def totals_with_revenue(reads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """App totals and the revenue score per day and app in one aggregation.
+
+    Revenue sums, over weighted categories, the weight times the category's
+    distinct (book, reader, chapter) triples.  A triple counted under a
+    category is the tuple (category, book, reader, chapter), so one distinct
+    count per weight gives the weighted sum without a second pass over the reads.
+    """
+    from chapterlens.functions.classify import category_weight, codes_with_component
+
+    weight = category_weight(F.col("category"), rules)
+    tuple_in_category = F.struct("category", "book_id", "reader_id", "chapter")
+    parts = {}
+    for component in ("ad", "paid"):
+        codes = codes_with_component(component, rules)
+        weights = sorted({rules.weight(c) for c in codes})
+        terms = [
+            F.count_distinct(F.when(F.col("category").isin(*codes) & (weight == w), tuple_in_category)) * F.lit(w)
+            for w in weights
+        ]
+        total = terms[0]
+        for term in terms[1:]:
+            total = total + term
+        parts[component] = total.cast("bigint")
+    return reads.groupBy(*K).agg(
+        *audience_measures(),
+        parts["ad"].alias("ad_value"),
+        parts["paid"].alias("paid_value"),
+    ).withColumn("revenue", F.col("ad_value") + F.col("paid_value"))

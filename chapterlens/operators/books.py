@@ -23,6 +23,21 @@ def reading_app_reads(valid_reads: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     return valid_reads.where(F.col("app_id").isin(*rules.reading_apps))
 
 
+def reading_grain(valid_reads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Distinct (day, app, category, book, reader, chapter, area) reads of the reading apps.
+
+    Every per-book and per-provider statistic is a distinct count, so it is
+    the same over this set as over the raw reads.  A report that derives all of
+    its tables from one grain parses the log once: Spark computes the grain's
+    shuffle once and reuses it for every consumer.
+    """
+    return (
+        reading_app_reads(valid_reads, rules)
+        .select("ds", "app_id", "category", "book_id", "reader_id", "chapter", "area")
+        .distinct()
+    )
+
+
 def catalogued(rows: DataFrame, day_snapshots: DataFrame, books: DataFrame) -> DataFrame:
     """Keep rows whose ``book_id`` is in the day's snapshot and attach its metadata.
 

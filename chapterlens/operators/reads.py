@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from chapterlens import config as C
 from chapterlens.config import DEFAULT_RULES, Rules
 from chapterlens.functions import classify
+from chapterlens.tables import spread
 from chapterlens.functions.text import bag_keys, bag_values, has_key, lenient_int, pick_param, split_keep_empty
 
 NORMALIZED_COLUMNS = (
@@ -40,7 +41,7 @@ def select_event_fields(
     """
     keys = [k.strip() for k in keys]
     fields = split_keep_empty(F.col("line"), C.FIELD_SEP)
-    parsed = read_log.select(
+    parsed = spread(read_log).select(
         "ds",
         F.size(fields).alias("n_fields"),
         fields.alias("f"),

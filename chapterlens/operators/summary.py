@@ -14,7 +14,7 @@ SUMMARY_COLUMNS = ("ds", "app_id", "books", "readers", "chapter_reads", "dau", "
 
 def daily_summary(
     totals: DataFrame,
-    revenue: DataFrame,
+    revenue: DataFrame | None,
     dau: DataFrame,
     days: DataFrame,
     rules: Rules = DEFAULT_RULES,
@@ -23,14 +23,18 @@ def daily_summary(
 
     Audience counts come from ``totals`` (0 when absent).  Reading apps get dau
     and revenue (0 when absent) and the score per active user (null at zero
-    dau); the comic app has no revenue figures, so those are null.
+    dau); the comic app has no revenue figures, so those are null.  With
+    ``revenue`` None the totals carry a ``revenue`` column themselves.
     """
     grid = day_app_grid(days, rules.summary_apps)
-    joined = (
-        grid.join(totals, ["ds", "app_id"], "left")
-        .join(revenue.select("ds", "app_id", "revenue"), ["ds", "app_id"], "left")
-        .join(dau, ["ds", "app_id"], "left")
-    )
+    measures = ["ds", "app_id", "books", "readers", "chapter_reads"]
+    if revenue is None:
+        joined = grid.join(totals.select(*measures, "revenue"), ["ds", "app_id"], "left")
+    else:
+        joined = grid.join(totals.select(*measures), ["ds", "app_id"], "left").join(
+            revenue.select("ds", "app_id", "revenue"), ["ds", "app_id"], "left"
+        )
+    joined = joined.join(dau.select("ds", "app_id", "dau"), ["ds", "app_id"], "left")
     reading = F.col("app_id").isin(*rules.reading_apps)
     dau_col = F.when(reading, F.coalesce(F.col("dau"), F.lit(0))).cast("bigint")
     revenue_col = F.when(reading, F.coalesce(F.col("revenue"), F.lit(0))).cast("bigint")

@@ -136,10 +136,9 @@ def metric_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline row per day and app: audience, dau, revenue and revenue per user."""
-    valid = _valid(spark, data_dir)
+    totals = audience.totals_with_revenue(_valid(spark, data_dir))
     dau = daily_active_users(spark, data_dir)
-    rev = revenue.daily_revenue(audience.category_totals(valid))
-    return summary.daily_summary(audience.app_totals(valid), rev, dau, _read_log(spark, data_dir))
+    return summary.daily_summary(totals, None, dau, _read_log(spark, data_dir))
 
 
 def label_apps(spark: SparkSession, data_dir: str) -> DataFrame:

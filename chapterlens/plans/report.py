@@ -19,13 +19,21 @@ from chapterlens.tables import last_day, read_table
 
 
 class _Inputs:
-    """The tables a report query reads, and the catalog in force per read day."""
+    """The tables a report query reads, and the catalog in force per read day.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``valid`` is the distinct reading grain.  With ``materialize`` it is
+    checkpointed to the session's checkpoint folder first, so a report with
+    several branches parses the log once and every branch reads the stored
+    grain (which also survives the loss of the executors that computed it).
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = False):
         self.read_log = read_table(spark, data_dir, "read_log")
         self.book_catalog = read_table(spark, data_dir, "book_catalog")
         self.provider_names = read_table(spark, data_dir, "provider_names")
-        self.valid = valid_classified_reads(self.read_log)
+        self.valid_rows = valid_classified_reads(self.read_log)
+        grain = book_ops.reading_grain(self.valid_rows)
+        self.valid = grain.checkpoint(eager=True) if materialize else grain
         self.day_snapshots = cat.snapshot_per_day(self.read_log, self.book_catalog)
         self.books = cat.books_in_force(self.day_snapshots, self.book_catalog, self.provider_names)
 
@@ -70,7 +78,8 @@ def catalog_by_app(spark: SparkSession, data_dir: str, as_of: str | None = None,
 
 def enrich_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid reads of the reading apps with the day's catalog metadata."""
-    return book_ops.enrich_reads(*_Inputs(spark, data_dir).args())
+    inputs = _Inputs(spark, data_dir)
+    return book_ops.enrich_reads(inputs.valid_rows, inputs.day_snapshots, inputs.books)
 
 
 def book_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +99,7 @@ def book_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book metadata, area list and read set per day, app, book and category."""
-    inputs = _Inputs(spark, data_dir)
+    inputs = _Inputs(spark, data_dir, materialize=True)
     return book_ops.book_detail(book_ops.book_read_sets(*inputs.args()), book_ops.book_areas(*inputs.args()))
 
 
@@ -121,7 +130,7 @@ def provider_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_books(spark: SparkSession, data_dir: str, k: int = DEFAULT_RULES.top_books) -> DataFrame:
     """Top books by readers per day, app and category, with metadata and areas."""
-    inputs = _Inputs(spark, data_dir)
+    inputs = _Inputs(spark, data_dir, materialize=True)
     stats = book_ops.book_stats_with_meta(*inputs.args())
     return rankings.top_books(stats, book_ops.book_areas(*inputs.args()), k)
 
@@ -138,7 +147,7 @@ def reading_report(spark: SparkSession, data_dir: str) -> DataFrame:
     (top books per category) and ``provider`` (top providers with shares and
     the 'other' row).  Columns not used by a section are null.
     """
-    inputs = _Inputs(spark, data_dir)
+    inputs = _Inputs(spark, data_dir, materialize=True)
     stats = book_ops.book_stats_with_meta(*inputs.args())
     areas = book_ops.book_areas(*inputs.args())
     bands = rankings.audience_bands(stats.select("ds", "app_id", "category", "book_id", "readers", "chapter_reads"))

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chapterlens import config as C
-from chapterlens.functions.text import attribute_map, is_blank, split_keep_empty
+from chapterlens.functions.text import attribute_arrays, attribute_map, is_blank, pick_param, split_keep_empty
+from chapterlens.tables import spread
 
 
 def _attr(name: str) -> Column:
@@ -28,7 +29,7 @@ def ingest_catalog(book_catalog: DataFrame, sep: str = "\t") -> DataFrame:
     """
     fields = split_keep_empty(F.col("line"), sep)
     parsed = (
-        book_catalog.select("snapshot", fields.alias("f"))
+        spread(book_catalog).select("snapshot", fields.alias("f"))
         .where(~is_blank(F.col("f")[0]))
         .select("snapshot", F.col("f")[0].alias("book_id"), attribute_map(F.col("f")).alias("attrs"))
     )
@@ -54,10 +55,32 @@ def name_providers(books: DataFrame, provider_names: DataFrame) -> DataFrame:
     ).drop("provider_name")
 
 
+def book_triples(book_catalog: DataFrame, sep: str = "\t") -> DataFrame:
+    """``(snapshot, book_id, name, author, ncp)`` per book and snapshot.
+
+    The same rows as :func:`select_book_attrs` of :func:`ingest_catalog` for
+    these three attributes: the winning line of a repeated id is the one with
+    the greatest triple, so the triple itself is the maximum and no attribute
+    map has to be built or aggregated.
+    """
+    fields = split_keep_empty(F.col("line"), sep)
+    lines = spread(book_catalog).select("snapshot", fields.alias("f")).where(~is_blank(F.col("f")[0]))
+    arrays = lines.select("snapshot", F.col("f")[0].alias("book_id"), *[
+        a.alias(n) for a, n in zip(attribute_arrays(F.col("f")), ("keys", "values"))
+    ])
+    triple = F.struct(*[pick_param(F.col("keys"), F.col("values"), k).alias(k) for k in ("name", "author", "ncp")])
+    return (
+        arrays.groupBy("snapshot", "book_id")
+        .agg(F.max(triple).alias("t"))
+        .select("snapshot", "book_id", "t.name", "t.author", "t.ncp")
+    )
+
+
 def named_books(book_catalog: DataFrame, provider_names: DataFrame) -> DataFrame:
     """Every parsed catalog book with name, author and named provider."""
-    books = select_book_attrs(ingest_catalog(book_catalog), ("name", "author", "ncp"))
-    return name_providers(books, provider_names).select("snapshot", "book_id", "name", "author", "provider")
+    return name_providers(book_triples(book_catalog), provider_names).select(
+        "snapshot", "book_id", "name", "author", "provider"
+    )
 
 
 def latest_snapshot_date(book_catalog: DataFrame, as_of: str) -> DataFrame:

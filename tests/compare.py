@@ -26,12 +26,12 @@ def _norm(value):
         return value.isoformat()
     if isinstance(value, dt.date):
         return value.isoformat()
+    if hasattr(value, "asDict"):
+        return _norm(value.asDict())
     if isinstance(value, dict):
-        return tuple(sorted((_norm(k), _norm(v)) for k, v in value.items()))
+        return tuple((_norm(k), _norm(v)) for k, v in sorted(value.items()))
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
-    if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value)
     if hasattr(value, "tolist"):
         return _norm(value.tolist())
     return value
