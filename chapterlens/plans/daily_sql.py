@@ -36,6 +36,17 @@ FROM (SELECT ds, f, string_split(f[22], chr(2)) AS entries
       WHERE len(f) >= 23)
 """
 
+TIMED_READS_SQL = f"""
+SELECT ds,
+       CASE WHEN gid IN ('', '0') THEN '' ELSE 'i_' || gid END AS book_id,
+       CASE WHEN {_int('gid')} >= 200000000 THEN '20001_1' WHEN appid = '' THEN '10001' ELSE appid END AS app_id,
+       f[20] AS header_time
+FROM (SELECT ds, f, {_param('gid')} AS gid, {_param('appid')} AS appid
+      FROM (SELECT ds, f, string_split(f[22], chr(2)) AS entries
+            FROM (SELECT ds, string_split(line, chr(1)) AS f FROM read_log)
+            WHERE len(f) >= 23))
+"""
+
 NORMALIZED_READS_SQL = f"""
 SELECT ds,
        CASE WHEN gid IN ('', '0') THEN '' ELSE 'i_' || gid END AS book_id,
