@@ -1,22 +1,32 @@
 """Approximate distinct counts for fast dashboards.
 
-``approx_count_distinct`` keeps a fixed-size HyperLogLog++ sketch per group and
-partition, so the shuffle carries one small sketch per group instead of every
-distinct value.  The relative standard deviation is set well inside the error a
-dashboard tolerates (a 5% bound is five standard deviations at 1%).
+Counts use HyperLogLog sketches (``hll_sketch_agg``): each task keeps one
+fixed-size sketch per group and the shuffle carries sketches, not distinct
+values, so the cost no longer grows with the number of distinct readers.  At
+small cardinalities the sketch keeps the hashed values themselves, so small
+counts (a single reader, a handful of books) come out exact; large counts have
+a relative standard error of about ``1.04 / sqrt(2 ** lg_k)``.
+
+Tuples (book, reader, chapter) are sketched through their 64-bit hash.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DASHBOARD_RSD = 0.01
-PERIOD_RSD = 0.004
+# 2**14 buckets: about 0.8% standard error, so a 5% bound is over six standard errors.
+DASHBOARD_LG_K = 14
+# 2**16 buckets: about 0.4% standard error, for the 2% bound of whole-period counts.
+PERIOD_LG_K = 16
+
+
+def _approx(col: Column, lg_k: int) -> Column:
+    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k))).cast("bigint")
 
 
-def _approx(col, rsd: float):
-    return F.approx_count_distinct(col, rsd).cast("bigint")
+def _tuple(*cols: str) -> Column:
+    return F.xxhash64(*cols)
 
 
 def approx_daily_active_users(visits: DataFrame, days: DataFrame, reading_apps) -> DataFrame:
@@ -24,7 +34,7 @@ def approx_daily_active_users(visits: DataFrame, days: DataFrame, reading_apps)
     from chapterlens.operators.audience import day_app_grid
 
     counts = visits.where(F.col("app_id").isin(*reading_apps)).groupBy("ds", "app_id").agg(
-        _approx(F.col("device_id"), DASHBOARD_RSD).alias("dau")
+        _approx(F.col("device_id"), DASHBOARD_LG_K).alias("dau")
     )
     return day_app_grid(days, reading_apps).join(counts, ["ds", "app_id"], "left").select(
         "ds", "app_id", F.coalesce(F.col("dau"), F.lit(0)).cast("bigint").alias("dau")
@@ -34,24 +44,24 @@ def approx_daily_active_users(visits: DataFrame, days: DataFrame, reading_apps)
 def approx_category_totals(reads: DataFrame) -> DataFrame:
     """Approximate distinct books, readers and chapter reads per day, app and category."""
     return reads.groupBy("ds", "app_id", "category").agg(
-        _approx(F.col("book_id"), DASHBOARD_RSD).alias("books"),
-        _approx(F.col("reader_id"), DASHBOARD_RSD).alias("readers"),
-        _approx(F.struct("book_id", "reader_id", "chapter"), DASHBOARD_RSD).alias("chapter_reads"),
+        _approx(F.col("book_id"), DASHBOARD_LG_K).alias("books"),
+        _approx(F.col("reader_id"), DASHBOARD_LG_K).alias("readers"),
+        _approx(_tuple("book_id", "reader_id", "chapter"), DASHBOARD_LG_K).alias("chapter_reads"),
     )
 
 
 def approx_provider_stats(catalogued_reads: DataFrame) -> DataFrame:
     """Approximate distinct books, readers and reader-chapter pairs per day, app and provider."""
     return catalogued_reads.groupBy("ds", "app_id", "provider").agg(
-        _approx(F.col("book_id"), DASHBOARD_RSD).alias("books"),
-        _approx(F.col("reader_id"), DASHBOARD_RSD).alias("readers"),
-        _approx(F.struct("reader_id", "chapter"), DASHBOARD_RSD).alias("chapter_reads"),
+        _approx(F.col("book_id"), DASHBOARD_LG_K).alias("books"),
+        _approx(F.col("reader_id"), DASHBOARD_LG_K).alias("readers"),
+        _approx(_tuple("reader_id", "chapter"), DASHBOARD_LG_K).alias("chapter_reads"),
     )
 
 
 def approx_period_readers(reads: DataFrame) -> DataFrame:
     """Approximate distinct readers and books per app over all given reads."""
     return reads.groupBy("app_id").agg(
-        _approx(F.col("reader_id"), PERIOD_RSD).alias("readers"),
-        _approx(F.col("book_id"), PERIOD_RSD).alias("books"),
+        _approx(F.col("reader_id"), PERIOD_LG_K).alias("readers"),
+        _approx(F.col("book_id"), PERIOD_LG_K).alias("books"),
     )

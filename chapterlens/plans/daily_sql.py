@@ -155,3 +155,87 @@ LEFT JOIN ({APP_TOTALS_SQL}) t ON t.ds = d.ds AND t.app_id = a.app_id
 LEFT JOIN ({DAILY_ACTIVE_USERS_SQL}) u ON u.ds = d.ds AND u.app_id = a.app_id
 LEFT JOIN ({DAILY_REVENUE_SQL}) r ON r.ds = d.ds AND r.app_id = a.app_id
 """
+
+_HEADERS = (
+    "os", "phone_udid2", "phone_softversion", "last_cpid", "package_name", "appkey", "sdk_version",
+    "cpid", "currentnetworktype", "type", "phone_imei", "phone_apn", "phone_udid", "gatewayip",
+    "phone_mac", "phone_imsi", "phone_city", "src_code", "status", "time", "event_id",
+)
+
+INGEST_READ_LOG_SQL = f"""
+SELECT ds, {', '.join(f'f[{i + 1}] AS {h}' for i, h in enumerate(_HEADERS))},
+       map_from_entries(list_filter(pairs, lambda p, i:
+           len(pairs) - list_position(list_reverse(list_transform(pairs, lambda q: q.k)), p.k) + 1 = i)) AS params,
+       f[23] AS server_time
+FROM (SELECT ds, f,
+             list_transform(string_split(f[22], chr(2)), lambda e: {{
+                 'k': regexp_replace(split_part(e, chr(3), 1), {_TRIM}, '', 'g'),
+                 'v': CASE WHEN strpos(e, chr(3)) > 0 THEN split_part(e, chr(3), 2) ELSE '' END}}) AS pairs
+      FROM (SELECT ds, string_split(line, chr(1)) AS f FROM read_log)
+      WHERE len(f) >= 23)
+"""
+
+SELECT_EVENT_FIELDS_SQL = EVENT_FIELDS_SQL
+
+CLASSIFY_READS_SQL = f"""
+SELECT ds, book_id, app_id, reader_id, chapter, area, category FROM ({CLASSIFIED_READS_SQL})
+"""
+
+INGEST_VISITS_SQL = """
+SELECT ds, CASE WHEN len(f) >= 4 THEN f[1] ELSE '' END AS app_key,
+       CASE WHEN len(f) >= 4 THEN f[4] ELSE '' END AS device_id
+FROM (SELECT ds, string_split(line, chr(1)) AS f FROM visit_log WHERE line <> '')
+"""
+
+MAP_APP_KEYS_SQL = f"""
+SELECT v.ds, v.app_key, coalesce(k.app_id, v.app_key) AS app_id, v.device_id
+FROM ({INGEST_VISITS_SQL}) v LEFT JOIN app_keys k ON k.app_key = v.app_key
+"""
+
+SLICE_READS_SQL = f"""
+SELECT * FROM ({VALID_READS_SQL}) WHERE app_id IN ('10001') AND category IN ('paid', 'subscription')
+"""
+
+SCAN_DAYS_SQL = f"""
+SELECT * FROM ({NORMALIZED_READS_SQL})
+WHERE ds BETWEEN (SELECT max(ds) FROM read_log) - INTERVAL 29 DAY AND (SELECT max(ds) FROM read_log)
+"""
+
+CATEGORY_GRID_SQL = f"""
+SELECT d.ds, a.app_id, c.category, coalesce(t.books, 0)::BIGINT AS books, coalesce(t.readers, 0)::BIGINT AS readers,
+       coalesce(t.chapter_reads, 0)::BIGINT AS chapter_reads
+FROM (SELECT DISTINCT ds FROM read_log) d
+CROSS JOIN (VALUES ('10001'), ('20001')) a(app_id)
+CROSS JOIN (VALUES ('paid'), ('limited_free'), ('subscription'), ('free_provider'), ('free_subscription_book'),
+                   ('free_preview'), ('web')) c(category)
+LEFT JOIN ({CATEGORY_TOTALS_SQL}) t ON t.ds = d.ds AND t.app_id = a.app_id AND t.category = c.category
+"""
+
+CATEGORY_REVENUE_SHARE_SQL = f"""
+SELECT ds, app_id, category, chapter_reads, weight, contribution,
+       CASE WHEN sum(contribution) OVER w > 0 THEN 100.0 * contribution / sum(contribution) OVER w END AS share
+FROM (SELECT *, (chapter_reads * weight)::BIGINT AS contribution
+      FROM (SELECT ds, app_id, category, chapter_reads,
+                   CASE WHEN category IN ('paid', 'subscription') THEN 5
+                        WHEN category IN ('limited_free', 'free_provider', 'web') THEN 1 ELSE 0 END AS weight
+            FROM ({CATEGORY_GRID_SQL})))
+WINDOW w AS (PARTITION BY ds, app_id)
+"""
+
+LABEL_APPS_SQL = f"""
+SELECT s.ds, s.app_id, coalesce(nullif(l.app_name, ''), s.app_id) AS app_name, s.books, s.readers, s.chapter_reads,
+       s.dau, s.revenue, s.per_user
+FROM ({DAILY_SUMMARY_SQL}) s LEFT JOIN app_labels l ON l.app_id = s.app_id
+"""
+
+DAILY_READ_JOB_SQL = f"""
+SELECT ds, app_id, books, readers, chapter_reads, dau FROM ({DAILY_SUMMARY_SQL})
+WHERE ds = (SELECT max(ds) FROM read_log)
+"""
+
+BILLED_ROWS_SQL = f"""
+SELECT r.ds, r.book_id, r.app_id, r.reader_id, r.chapter, r.area, r.category,
+       (r.usertype = '包月' AND r.booktype = '包月')
+       OR ((lower(r.flag) = 'yes' OR r.flag IN ('付费', '包月')) AND r.booktype NOT IN ('免费CP书', '赠书', '断更')) AS is_paid
+FROM ({CLASSIFIED_READS_SQL}) r
+"""

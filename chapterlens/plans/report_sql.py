@@ -159,3 +159,15 @@ SELECT s.ds, s.app_id, s.book_id, s.category, s.name, s.author, s.provider, a.ar
 FROM ({BOOK_READ_SETS_SQL}) s
 JOIN ({BOOK_AREAS_SQL}) a ON a.ds = s.ds AND a.app_id = s.app_id AND a.book_id = s.book_id
 """
+
+INGEST_CATALOG_SQL = f"""
+SELECT snapshot, book_id,
+       map_from_entries(list_filter(kv, lambda p, i:
+           len(kv) - list_position(list_reverse(list_transform(kv, lambda q: q.k)), p.k) + 1 = i)) AS attrs
+FROM (
+  SELECT snapshot, book_id, list_transform(pairs, lambda p: {{'k': p[1], 'v': p[2]}}) AS kv,
+         row_number() OVER (PARTITION BY snapshot, book_id
+                            ORDER BY {_attr('name')} DESC, {_attr('author')} DESC, {_attr('ncp')} DESC) AS rn
+  FROM ({CATALOG_PAIRS_SQL}))
+WHERE rn = 1
+"""
