@@ -168,3 +168,12 @@ def union_logs(spark: SparkSession, data_dir: str, days: Sequence[str] | None =
         "ds", "line", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy")
     )
     return reads.reads_from_log(repeated)
+
+
+def reader_retention(spark: SparkSession, data_dir: str, within_days: int = 7) -> DataFrame:
+    """Per reading app and day, readers who read again within a week, and their share."""
+    from chapterlens.config import DEFAULT_RULES
+    from chapterlens.operators.retention import reader_retention as _retention
+
+    valid = _valid(spark, data_dir).where(F.col("app_id").isin(*DEFAULT_RULES.reading_apps))
+    return _retention(valid, within_days)

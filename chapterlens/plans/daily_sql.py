@@ -239,3 +239,13 @@ SELECT r.ds, r.book_id, r.app_id, r.reader_id, r.chapter, r.area, r.category,
        OR ((lower(r.flag) = 'yes' OR r.flag IN ('付费', '包月')) AND r.booktype NOT IN ('免费CP书', '赠书', '断更')) AS is_paid
 FROM ({CLASSIFIED_READS_SQL}) r
 """
+
+READER_RETENTION_SQL = f"""
+WITH days AS (SELECT DISTINCT app_id, reader_id, ds FROM ({VALID_READS_SQL}) WHERE app_id IN ('10001', '20001'))
+SELECT d.ds, d.app_id, count(*)::BIGINT AS readers,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM days n WHERE n.app_id = d.app_id AND n.reader_id = d.reader_id
+                                      AND n.ds > d.ds AND n.ds <= d.ds + INTERVAL 7 DAY))::BIGINT AS returning,
+       round(100.0 * count(*) FILTER (WHERE EXISTS (SELECT 1 FROM days n WHERE n.app_id = d.app_id
+             AND n.reader_id = d.reader_id AND n.ds > d.ds AND n.ds <= d.ds + INTERVAL 7 DAY)) / count(*), 3)::DOUBLE AS share
+FROM days d GROUP BY d.ds, d.app_id
+"""

@@ -44,3 +44,9 @@ def test_query_matches_sql(spark, sf001, duck_sf001, name, fn, sql):
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_sql_on_odd_rows(spark, odd_dir, duck_odd, name, fn, sql):
     assert_matches_sql(fn(spark, odd_dir), duck_odd, sql)
+
+
+def test_reader_retention_matches_sql(spark, sf001, duck_sf001):
+    from chapterlens.plans.daily_sql import READER_RETENTION_SQL
+
+    assert_matches_sql(daily.reader_retention(spark, sf001), duck_sf001, READER_RETENTION_SQL)
