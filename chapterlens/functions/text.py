@@ -10,10 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters removed from the ends of a key: everything up to the space character,
-# as the log writers trim keys.
-_TRIM_CLASS = r"[\x00-\x20]"
-# The same class without the parameter-bag separators, for use inside a whole bag.
+# Characters removed from the ends of a key inside a whole parameter bag: everything
+# up to the space character except the bag's own separators.
 _BAG_TRIM_CLASS = r"[\x00\x01\x04-\x20]"
 
 _INT_PATTERN = r"^[+-]?[0-9]+\z"
@@ -59,11 +57,6 @@ def lenient_int(col: Column) -> Column:
     return F.coalesce(F.when(col.rlike(_INT_PATTERN), col.try_cast("int")), F.lit(0))
 
 
-def is_integer_text(col: Column) -> Column:
-    """True when the text is a signed or unsigned run of ASCII digits."""
-    return col.rlike(_INT_PATTERN)
-
-
 def _param_pattern(key: str) -> str:
     # The last entry (greedy prefix up to an entry separator) whose trimmed key is
     # ``key``; group 1 is the text between the first and second key-value separator.
@@ -84,11 +77,6 @@ def param_value(bag: Column, key: str) -> Column:
     return F.regexp_extract(bag, _param_pattern(key), 1)
 
 
-def has_param(bag: Column, key: str) -> Column:
-    """True when the parameter bag has an entry whose trimmed key is ``key``."""
-    return bag.rlike(_param_pattern(key))
-
-
 def bag_keys(bag: Column) -> Column:
     """Trimmed keys of a parameter bag's entries, last entry first."""
     entries = F.split(bag, "\x02", -1)
@@ -122,22 +110,6 @@ def has_key(keys_last_first: Column, key: str) -> Column:
     return F.array_position(keys_last_first, F.lit(key)) > 0
 
 
-def last_key_wins_map(entries: Column) -> Column:
-    """Build a map from an array of ``struct(k, v)``; a later duplicate key wins.
-
-    Entries whose key occurs again later in the array are dropped before the map
-    is built, so no session setting for duplicate map keys is needed.
-    """
-    deduped = F.filter(
-        entries,
-        lambda e, i: ~F.exists(
-            F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))),
-            lambda later: later["k"] == e["k"],
-        ),
-    )
-    return F.map_from_entries(deduped)
-
-
 def param_map(bag: Column) -> Column:
     """Parse a whole parameter bag into a ``map<string,string>`` (last entry of a key wins)."""
     keys = bag_keys(bag)

@@ -48,15 +48,6 @@ def daily_active_users(visits: DataFrame, days: DataFrame, rules: Rules = DEFAUL
     )
 
 
-def audience_grain(reads: DataFrame) -> DataFrame:
-    """Distinct (day, app, category, book, reader, chapter) of valid reads.
-
-    App and category totals are distinct counts, so they are the same over this
-    set; deriving both from it lets Spark parse and shuffle the reads once.
-    """
-    return reads.select("ds", "app_id", "category", "book_id", "reader_id", "chapter").distinct()
-
-
 def audience_measures() -> list:
     """Distinct books, readers and (book, reader, chapter) triples."""
     return [

@@ -18,9 +18,6 @@ from chapterlens.functions import classify
 from chapterlens.tables import spread
 from chapterlens.functions.text import bag_keys, bag_values, has_key, lenient_int, pick_param, split_keep_empty
 
-NORMALIZED_COLUMNS = (
-    "ds", "book_id", "app_id", "reader_id", "chapter", "area", "usertype", "booktype", "flag",
-)
 READ_COLUMNS = ("ds", "book_id", "app_id", "reader_id", "chapter", "area", "category")
 
 

@@ -9,9 +9,6 @@ from chapterlens.config import DEFAULT_RULES, Rules
 from chapterlens.operators.audience import day_app_grid
 from chapterlens.operators.revenue import per_user
 
-SUMMARY_COLUMNS = ("ds", "app_id", "books", "readers", "chapter_reads", "dau", "revenue", "per_user")
-
-
 def daily_summary(
     totals: DataFrame,
     revenue: DataFrame | None,

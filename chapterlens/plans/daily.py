@@ -34,9 +34,20 @@ def _valid_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return visit_source.valid_visits(mapped)
 
 
-def ingest_read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw read lines parsed into headers, parameter map and server time."""
-    return _ingest_read_log(_read_log(spark, data_dir))
+def ingest_read_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Raw read lines parsed into headers, parameter map and server time.
+
+    The parsed lines are stored as Parquet partitioned by day under ``out``
+    (a new run folder by default), so later jobs prune days and never re-parse
+    text; the stored table is returned.
+    """
+    from chapterlens.config import READ_LOG_HEADERS
+    from chapterlens.sources.read_log import write_parsed
+    from chapterlens.workspace import run_folder
+
+    path = out or run_folder(spark, "parsed_read_log")
+    write_parsed(_ingest_read_log(_read_log(spark, data_dir)), path)
+    return spark.read.parquet(path).select("ds", *READ_LOG_HEADERS, "params", "server_time")
 
 
 def select_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chapterlens.config import DEFAULT_RULES
-from chapterlens.operators import audience, books as book_ops, revenue, summary
+from chapterlens.operators import audience, books as book_ops, summary
 from chapterlens.operators import value as value_ops
 from chapterlens.operators.reads import reads_from_log, valid_reads, with_billing, with_category
 from chapterlens.sources import catalog as cat
@@ -21,7 +21,7 @@ from chapterlens.sources import visits as visit_source
 from chapterlens.sources.days import scan_days
 from chapterlens.sources.publish import completed_days, mark_complete, read_partitions, write_partitions
 from chapterlens.tables import last_day, read_table
-from chapterlens.workspace import run_folder
+from chapterlens.workspace import materialize, run_folder
 
 HEADLINE_COLUMNS = ("ds", "app_id", "books", "readers", "chapter_reads", "dau")
 
@@ -65,7 +65,7 @@ def daily_read_job(spark: SparkSession, data_dir: str, day: str | None = None, o
         write_partitions(_day_visits(spark, data_dir, [day]), f"{out}/daily_active_users")
         catalog = read_table(spark, data_dir, "book_catalog")
         day_snapshots = cat.snapshot_per_day(lines, catalog)
-        books = cat.books_in_force(day_snapshots, catalog, read_table(spark, data_dir, "provider_names"))
+        books = materialize(cat.books_in_force(day_snapshots, catalog, read_table(spark, data_dir, "provider_names")))
         detail = book_ops.book_detail(
             book_ops.book_read_sets(reads, day_snapshots, books), book_ops.book_areas(reads, day_snapshots, books)
         )
@@ -93,8 +93,8 @@ def publish_days(spark: SparkSession, data_dir: str, days: Sequence[str] | None
         day_dates = [F.lit(d).cast("date") for d in pending]
         lines = read_log.where(F.col("ds").isin(day_dates))
         valid = valid_reads(with_category(reads_from_log(lines)))
-        rev = revenue.daily_revenue(audience.category_totals(valid))
-        rows = summary.daily_summary(audience.app_totals(valid), rev, _day_visits(spark, data_dir, pending), lines)
+        totals = audience.totals_with_revenue(valid)
+        rows = summary.daily_summary(totals, None, _day_visits(spark, data_dir, pending), lines)
         write_partitions(rows, f"{out}/daily_summary")
         mark_complete(spark, out, pending)
     return read_partitions(spark, f"{out}/daily_summary", days).select(

@@ -16,15 +16,17 @@ from chapterlens.operators import rankings
 from chapterlens.operators.reads import valid_classified_reads
 from chapterlens.sources import catalog as cat
 from chapterlens.tables import last_day, read_table
+from chapterlens.workspace import materialize as materialize_df
 
 
 class _Inputs:
     """The tables a report query reads, and the catalog in force per read day.
 
-    ``valid`` is the distinct reading grain.  With ``materialize`` it is
-    checkpointed to the session's checkpoint folder first, so a report with
-    several branches parses the log once and every branch reads the stored
-    grain (which also survives the loss of the executors that computed it).
+    ``valid`` is the distinct reading grain.  With ``materialize`` the grain
+    and the catalog books in force are checkpointed to the session's shared
+    checkpoint folder first, so a report with several branches parses the log
+    and the catalog once and every branch reads the stored rows (which also
+    survive the loss of the executors that computed them).
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = False):
@@ -33,9 +35,12 @@ class _Inputs:
         self.provider_names = read_table(spark, data_dir, "provider_names")
         self.valid_rows = valid_classified_reads(self.read_log)
         grain = book_ops.reading_grain(self.valid_rows)
-        self.valid = grain.checkpoint(eager=True) if materialize else grain
-        self.day_snapshots = cat.snapshot_per_day(self.read_log, self.book_catalog)
-        self.books = cat.books_in_force(self.day_snapshots, self.book_catalog, self.provider_names)
+        self.valid = materialize_df(grain) if materialize else grain
+        # With a stored grain, its days are read from the small stored table.
+        days = self.valid if materialize else self.read_log
+        self.day_snapshots = cat.snapshot_per_day(days, self.book_catalog)
+        books = cat.books_in_force(self.day_snapshots, self.book_catalog, self.provider_names)
+        self.books = materialize_df(books) if materialize else books
 
     def args(self):
         return self.valid, self.day_snapshots, self.books

@@ -26,3 +26,16 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder for one run of a job, under the shared root."""
     return f"{shared_root(spark)}/chapterlens/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Store a DataFrame in the shared checkpoint folder and read it from there.
+
+    Several branches of one job then read the stored rows instead of
+    recomputing them, and the loss of the executors that computed them does
+    not force a recomputation from the raw input.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{shared_root(df.sparkSession)}/rdd")
+    return df.checkpoint(eager=True)

@@ -50,3 +50,10 @@ def test_reader_retention_matches_sql(spark, sf001, duck_sf001):
     from chapterlens.plans.daily_sql import READER_RETENTION_SQL
 
     assert_matches_sql(daily.reader_retention(spark, sf001), duck_sf001, READER_RETENTION_SQL)
+
+
+def test_ingest_read_log_is_stored_by_day(spark, sf0001, tmp_path):
+    out = str(tmp_path / "parsed")
+    rows = daily.ingest_read_log(spark, sf0001, out=out)
+    days = {p.name for p in (tmp_path / "parsed").iterdir() if p.name.startswith("ds=")}
+    assert len(days) == rows.select("ds").distinct().count() > 0
