@@ -28,14 +28,15 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/chapterlens/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df):
-    """Store a DataFrame in the shared checkpoint folder and read it from there.
+def materialize(df, purpose: str = "stage"):
+    """Write a DataFrame as Parquet under a new shared run folder and read it back.
 
     Several branches of one job then read the stored rows instead of
-    recomputing them, and the loss of the executors that computed them does
-    not force a recomputation from the raw input.
+    recomputing them, and losing the executors that computed them does not
+    force a recomputation from the raw input.  One write job computes the
+    rows once (a checkpoint of an unpersisted plan would compute them twice).
     """
-    context = df.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(f"{shared_root(df.sparkSession)}/rdd")
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = run_folder(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
