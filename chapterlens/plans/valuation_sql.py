@@ -76,3 +76,8 @@ FROM (SELECT book_id, app_id, sum(CASE WHEN is_paid THEN 0.0225 ELSE 0.0025 END)
 JOIN ({LATEST_SNAPSHOT_SQL}) b ON b.book_id = v.book_id
 WHERE v.app_id IN ('10001', '20001', '10003', '20001_1')
 """
+
+PROVIDER_VALUE_TREND_SQL = f"""
+SELECT end_day, app_id, provider, count(*)::BIGINT AS books, sum(value)::DECIMAL(20,4) AS value
+FROM ({ROLLING_BOOK_VALUE_SQL}) GROUP BY end_day, app_id, provider
+"""

@@ -87,4 +87,5 @@ QUERIES = {
     "stream_daily_summary": streaming.stream_daily_summary,
     "stream_book_value": streaming.stream_book_value,
     "reader_retention": daily.reader_retention,
+    "provider_value_trend": valuation.provider_value_trend,
 }
