@@ -4,6 +4,12 @@ Each function starts a Structured Streaming query over the log tables of a
 data folder, processes everything available (``availableNow``) and returns the
 maintained result table.  Passing the same ``root`` again resumes from the
 checkpoints there: nothing is counted twice and nothing is lost.
+
+Distinct-count streams keep the members they have seen in checkpointed state.
+``state_retention`` (a delay such as ``"2 days"``) sets a watermark on the
+arrival day so the state of days older than the delay is dropped; lines carry
+their arrival day, so in arrival order no later line belongs to such a day.
+Without it the state keeps every day, which suits backfills.
 """
 
 from __future__ import annotations
@@ -72,7 +78,9 @@ def stream_read_ingest(spark: SparkSession, data_dir: str, root: str | None = No
     )
 
 
-def stream_category_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_category_totals(
+    spark: SparkSession, data_dir: str, root: str | None = None, state_retention: str | None = None
+) -> DataFrame:
     """Exact distinct audience per day, app and category, maintained from the read stream."""
     root = root or run_folder(spark, "stream_category_totals")
     valid = with_category(reads_from_log(_log_stream(spark, data_dir, "read_log"))).where(is_valid_read())
@@ -82,7 +90,7 @@ def stream_category_totals(spark: SparkSession, data_dir: str, root: str | None
         return wide.select("ds", "app_id", F.col("grp").alias("category"), *AUDIENCE)
 
     sink = DistinctCountSink(root, finalize)
-    run_to_completion(first_occurrences(_audience_members(valid, "category")), sink, f"{root}/_checkpoint")
+    run_to_completion(first_occurrences(_audience_members(valid, "category"), state_retention), sink, f"{root}/_checkpoint")
     return spark.read.parquet(sink.result_path).select("ds", "app_id", "category", *AUDIENCE)
 
 
@@ -94,7 +102,9 @@ def _visit_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return dau.unionByName(days)
 
 
-def stream_daily_active_users(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_daily_active_users(
+    spark: SparkSession, data_dir: str, root: str | None = None, state_retention: str | None = None
+) -> DataFrame:
     """Exact daily active users per reading app, maintained from the visit stream."""
     root = root or run_folder(spark, "stream_dau")
 
@@ -106,11 +116,13 @@ def stream_daily_active_users(spark: SparkSession, data_dir: str, root: str | No
         )
 
     sink = DistinctCountSink(root, finalize)
-    run_to_completion(first_occurrences(_visit_members(spark, data_dir)), sink, f"{root}/_checkpoint")
+    run_to_completion(first_occurrences(_visit_members(spark, data_dir), state_retention), sink, f"{root}/_checkpoint")
     return spark.read.parquet(sink.result_path).select("ds", "app_id", "dau")
 
 
-def stream_daily_summary(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_daily_summary(
+    spark: SparkSession, data_dir: str, root: str | None = None, state_retention: str | None = None
+) -> DataFrame:
     """Daily headline rows maintained from the read and visit streams together."""
     root = root or run_folder(spark, "stream_summary")
     rules = DEFAULT_RULES
@@ -148,7 +160,7 @@ def stream_daily_summary(spark: SparkSession, data_dir: str, root: str | None =
         )
 
     sink = DistinctCountSink(root, finalize)
-    run_to_completion(first_occurrences(stream), sink, f"{root}/_checkpoint")
+    run_to_completion(first_occurrences(stream, state_retention), sink, f"{root}/_checkpoint")
     return spark.read.parquet(sink.result_path).select(
         "ds", "app_id", "books", "readers", "chapter_reads", "dau", "revenue", "per_user"
     )
