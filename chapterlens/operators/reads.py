@@ -16,7 +16,8 @@ from chapterlens import config as C
 from chapterlens.config import DEFAULT_RULES, Rules
 from chapterlens.functions import classify
 from chapterlens.tables import spread
-from chapterlens.functions.text import bag_keys, bag_values, has_key, lenient_int, pick_param, split_keep_empty
+from chapterlens.functions.identity import coerce_int, normalize_book_id, resolve_reader, route_app
+from chapterlens.functions.text import bag_keys, bag_values, has_key, pick_param, split_keep_empty
 
 READ_COLUMNS = ("ds", "book_id", "app_id", "reader_id", "chapter", "area", "category")
 
@@ -80,14 +81,13 @@ def normalize_reads(fields: DataFrame, rules: Rules = DEFAULT_RULES, keep: Itera
     * ``chapter`` and ``area`` are lenient integers (0 when unparsable).
     """
     gid = F.col("gid")
-    app = F.when(F.col("appid") == "", F.lit(rules.default_app)).otherwise(F.col("appid"))
     return fields.select(
         "ds",
-        F.when(gid.isin("", "0"), F.lit("")).otherwise(F.concat(F.lit("i_"), gid)).alias("book_id"),
-        F.when(lenient_int(gid) >= rules.comic_threshold, F.lit(rules.comic_app)).otherwise(app).alias("app_id"),
-        F.when(F.col("uid").isin("", "-1", "0"), F.col("appudid")).otherwise(F.col("uid")).alias("reader_id"),
-        lenient_int(F.col("sort")).alias("chapter"),
-        lenient_int(F.col("userarea")).alias("area"),
+        normalize_book_id(gid).alias("book_id"),
+        route_app(F.col("appid"), gid, rules).alias("app_id"),
+        resolve_reader(F.col("uid"), F.col("appudid")).alias("reader_id"),
+        coerce_int(F.col("sort")).alias("chapter"),
+        coerce_int(F.col("userarea")).alias("area"),
         "usertype",
         "booktype",
         F.col("ischapterincharged").alias("flag"),
