@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from chapterlens.plans import daily, daily_sql, exchange, exchange_sql, jobs, report, report_sql
+from chapterlens.plans import daily, daily_sql, exchange, exchange_sql, jobs
 from chapterlens.streaming import queries as streaming
 from tests.compare import assert_matches_sql
 

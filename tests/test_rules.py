@@ -202,3 +202,23 @@ def test_duplicating_the_log_doubles_values_and_keeps_totals(spark, sf001):
     once = {(r.book_id, r.app_id): r.value for r in value.book_value(value.billing_counts(with_billing(reads_from_log(log)))).collect()}
     double = {(r.book_id, r.app_id): r.value for r in value.book_value(value.billing_counts(with_billing(reads_from_log(twice)))).collect()}
     assert double == {k: v * 2 for k, v in once.items()}
+
+
+def test_stream_ingest_resume_adds_no_rows(spark, sf0001):
+    from chapterlens.plans import daily
+    from chapterlens.streaming import queries as streaming
+
+    root = tempfile.mkdtemp(prefix="ingest-") + "/i"
+    first = streaming.stream_read_ingest(spark, sf0001, root=root).count()
+    again = streaming.stream_read_ingest(spark, sf0001, root=root).count()
+    assert first == again == daily.classify_reads(spark, sf0001).count()
+
+
+def test_scan_days_fails_on_a_missing_day_unless_allowed(spark, sf0001):
+    from chapterlens.plans import valuation
+    from chapterlens.sources.days import MissingDaysError
+
+    with pytest.raises(MissingDaysError):
+        valuation.scan_days(spark, sf0001, end="2025-04-10", days=30)
+    rows = valuation.scan_days(spark, sf0001, end="2025-04-10", days=30, allow_missing=True)
+    assert rows.where("ds < date'2025-03-12'").count() == 0 and rows.count() > 0
