@@ -188,3 +188,11 @@ def reader_retention(spark: SparkSession, data_dir: str, within_days: int = 7) -
 
     valid = _valid(spark, data_dir).where(F.col("app_id").isin(*DEFAULT_RULES.reading_apps))
     return _retention(valid, within_days)
+
+
+def book_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reading app and book, readers reaching each tenth of the furthest chapter read."""
+    from chapterlens.config import DEFAULT_RULES
+    from chapterlens.operators.retention import book_completion as _completion
+
+    return _completion(_valid(spark, data_dir).where(F.col("app_id").isin(*DEFAULT_RULES.reading_apps)))

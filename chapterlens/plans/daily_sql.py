@@ -249,3 +249,16 @@ SELECT d.ds, d.app_id, count(*)::BIGINT AS readers,
              AND n.reader_id = d.reader_id AND n.ds > d.ds AND n.ds <= d.ds + INTERVAL 7 DAY)) / count(*), 3)::DOUBLE AS share
 FROM days d GROUP BY d.ds, d.app_id
 """
+
+BOOK_COMPLETION_SQL = f"""
+WITH per_reader AS (
+  SELECT app_id, book_id, reader_id, max(chapter) AS furthest
+  FROM ({VALID_READS_SQL}) WHERE app_id IN ('10001', '20001') AND chapter > 0
+  GROUP BY app_id, book_id, reader_id),
+books AS (SELECT app_id, book_id, max(furthest) AS book_furthest FROM per_reader GROUP BY app_id, book_id)
+SELECT b.app_id, b.book_id, t.tenth::INTEGER AS tenth,
+       count(p.reader_id) FILTER (WHERE p.furthest::BIGINT * 10 >= t.tenth * b.book_furthest)::BIGINT AS readers
+FROM books b CROSS JOIN range(1, 11) t(tenth)
+LEFT JOIN per_reader p ON p.app_id = b.app_id AND p.book_id = b.book_id
+GROUP BY b.app_id, b.book_id, t.tenth
+"""

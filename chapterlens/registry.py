@@ -88,4 +88,5 @@ QUERIES = {
     "stream_book_value": streaming.stream_book_value,
     "reader_retention": daily.reader_retention,
     "provider_value_trend": valuation.provider_value_trend,
+    "book_completion": daily.book_completion,
 }

@@ -57,3 +57,15 @@ def test_ingest_read_log_is_stored_by_day(spark, sf0001, tmp_path):
     rows = daily.ingest_read_log(spark, sf0001, out=out)
     days = {p.name for p in (tmp_path / "parsed").iterdir() if p.name.startswith("ds=")}
     assert len(days) == rows.select("ds").distinct().count() > 0
+
+
+def test_book_completion_matches_sql(spark, sf001, duck_sf001):
+    from chapterlens.plans.daily_sql import BOOK_COMPLETION_SQL
+
+    assert_matches_sql(daily.book_completion(spark, sf001), duck_sf001, BOOK_COMPLETION_SQL)
+
+
+def test_book_completion_on_odd_rows(spark, odd_dir, duck_odd):
+    from chapterlens.plans.daily_sql import BOOK_COMPLETION_SQL
+
+    assert_matches_sql(daily.book_completion(spark, odd_dir), duck_odd, BOOK_COMPLETION_SQL)
