@@ -39,33 +39,35 @@ def reading_grain(valid_reads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     )
 
 
-def catalogued(rows: DataFrame, day_snapshots: DataFrame, books: DataFrame) -> DataFrame:
+def catalogued(rows: DataFrame, snapshots: list, books: DataFrame) -> DataFrame:
     """Keep rows whose ``book_id`` is in the day's snapshot and attach its metadata.
 
-    ``rows`` carry ``ds`` and ``book_id``; ``books`` is one row per
-    ``(snapshot, book_id)`` with name, author and provider.
+    ``rows`` carry ``ds`` and ``book_id``; ``snapshots`` are the catalog's
+    snapshot dates and ``books`` one row per ``(snapshot, book_id)`` with name,
+    author and provider.  Each row's snapshot is computed from its day, so the
+    join is an equi-join on (snapshot, book_id).
     """
-    return with_snapshot(rows, day_snapshots).join(books, ["snapshot", "book_id"]).drop("snapshot")
+    return with_snapshot(rows, snapshots).join(books, ["snapshot", "book_id"]).drop("snapshot")
 
 
-def enrich_reads(valid_reads: DataFrame, day_snapshots: DataFrame, books: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def enrich_reads(valid_reads: DataFrame, snapshots: list, books: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Row-level reads of the reading apps with catalog metadata; uncatalogued books dropped."""
-    return catalogued(reading_app_reads(valid_reads, rules), day_snapshots, books).select(
+    return catalogued(reading_app_reads(valid_reads, rules), snapshots, books).select(
         "ds", "app_id", "book_id", "reader_id", "chapter", "area", "category", *META
     )
 
 
-def book_areas(valid_reads: DataFrame, day_snapshots: DataFrame, books: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def book_areas(valid_reads: DataFrame, snapshots: list, books: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Sorted distinct non-zero reader areas per day, app and catalogued book."""
     areas = (
         reading_app_reads(valid_reads, rules)
         .groupBy("ds", "app_id", "book_id")
         .agg(F.array_sort(F.collect_set(F.when(F.col("area") != 0, F.col("area")))).alias("areas"))
     )
-    return catalogued(areas, day_snapshots, books).select("ds", "app_id", "book_id", "areas")
+    return catalogued(areas, snapshots, books).select("ds", "app_id", "book_id", "areas")
 
 
-def book_stats_with_meta(valid_reads: DataFrame, day_snapshots: DataFrame, books: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def book_stats_with_meta(valid_reads: DataFrame, snapshots: list, books: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Distinct readers and (reader, chapter) pairs per day, app, category and book, with metadata."""
     stats = (
         reading_app_reads(valid_reads, rules)
@@ -75,17 +77,17 @@ def book_stats_with_meta(valid_reads: DataFrame, day_snapshots: DataFrame, books
             F.count_distinct("reader_id", "chapter").alias("chapter_reads"),
         )
     )
-    return catalogued(stats, day_snapshots, books)
+    return catalogued(stats, snapshots, books)
 
 
-def book_stats(valid_reads: DataFrame, day_snapshots: DataFrame, books: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def book_stats(valid_reads: DataFrame, snapshots: list, books: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Distinct readers and (reader, chapter) pairs per day, app, category and catalogued book."""
-    return book_stats_with_meta(valid_reads, day_snapshots, books, rules).select(
+    return book_stats_with_meta(valid_reads, snapshots, books, rules).select(
         "ds", "app_id", "category", "book_id", "readers", "chapter_reads"
     )
 
 
-def book_read_sets(valid_reads: DataFrame, day_snapshots: DataFrame, books: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def book_read_sets(valid_reads: DataFrame, snapshots: list, books: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The sorted distinct (reader_id, chapter) pairs per day, app, book and category.
 
     Repeats are removed by a distributed distinct before the pairs of a group
@@ -100,7 +102,7 @@ def book_read_sets(valid_reads: DataFrame, day_snapshots: DataFrame, books: Data
     sets = pairs.groupBy("ds", "app_id", "book_id", "category").agg(
         F.array_sort(F.collect_list(F.struct("reader_id", "chapter"))).alias("reads")
     )
-    return catalogued(sets, day_snapshots, books).select(
+    return catalogued(sets, snapshots, books).select(
         "ds", "app_id", "book_id", "category", *META, "reads"
     )
 
@@ -112,7 +114,7 @@ def book_detail(read_sets: DataFrame, areas: DataFrame) -> DataFrame:
     )
 
 
-def provider_stats(valid_reads: DataFrame, day_snapshots: DataFrame, books: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def provider_stats(valid_reads: DataFrame, snapshots: list, books: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Distinct books, readers and (reader, chapter) pairs per day, app and provider.
 
     Reads are first reduced to distinct (day, app, book, reader, chapter) so
@@ -125,7 +127,7 @@ def provider_stats(valid_reads: DataFrame, day_snapshots: DataFrame, books: Data
         .distinct()
     )
     return (
-        catalogued(distinct_reads, day_snapshots, books)
+        catalogued(distinct_reads, snapshots, books)
         .groupBy("ds", "app_id", "provider")
         .agg(
             F.count_distinct("book_id").alias("books"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,14 @@ from chapterlens.tables import last_day, read_table
 from chapterlens.workspace import run_folder
 
 
+def _catalog_for_log(spark: SparkSession, data_dir: str, log: DataFrame, catalog: DataFrame):
+    first, last = log.agg(F.min("ds"), F.max("ds")).first()
+    provider_names = read_table(spark, data_dir, "provider_names")
+    if first is None:
+        return [], cat.books_of(catalog, provider_names, [])
+    return cat.catalog_for_days(catalog, provider_names, first, last)
+
+
 def read_log_validation(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Per-day defect counts of the raw read lines; rejected lines go to a quarantine table."""
     log = read_table(spark, data_dir, "read_log")
@@ -54,9 +64,8 @@ def uncatalogued_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid reading-app reads of books missing from the day's catalog."""
     log = read_table(spark, data_dir, "read_log")
     catalog = read_table(spark, data_dir, "book_catalog")
-    day_snapshots = cat.snapshot_per_day(log, catalog)
-    books = cat.books_in_force(day_snapshots, catalog, read_table(spark, data_dir, "provider_names"))
-    return audit.uncatalogued_reads(valid_classified_reads(log), day_snapshots, books)
+    snapshots, books = _catalog_for_log(spark, data_dir, log, catalog)
+    return audit.uncatalogued_reads(valid_classified_reads(log), snapshots, books)
 
 
 def late_reads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,11 +90,10 @@ def approx_provider_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct audience per day, app and provider."""
     log = read_table(spark, data_dir, "read_log")
     catalog = read_table(spark, data_dir, "book_catalog")
-    day_snapshots = cat.snapshot_per_day(log, catalog)
-    books = cat.books_in_force(day_snapshots, catalog, read_table(spark, data_dir, "provider_names"))
+    snapshots, books = _catalog_for_log(spark, data_dir, log, catalog)
     reads = book_ops.catalogued(
         book_ops.reading_app_reads(valid_classified_reads(log)).select("ds", "app_id", "book_id", "reader_id", "chapter"),
-        day_snapshots,
+        snapshots,
         books,
     )
     return approx.approx_provider_stats(reads)
@@ -103,6 +111,7 @@ def book_profile(spark: SparkSession, data_dir: str, day: str | None = None) ->
     day_reads = with_category(reads_from_log(log.where(F.col("ds") == F.lit(day).cast("date"))))
     day_reads = day_reads.where((F.col("book_id") != "") & (F.col("app_id") != "") & (F.col("reader_id") != ""))
     catalog = read_table(spark, data_dir, "book_catalog")
-    lines = catalog.join(F.broadcast(cat.latest_snapshot_date(catalog, day)), "snapshot", "left_semi")
+    chosen = cat.snapshot_on(cat.snapshot_dates(catalog), dt.date.fromisoformat(day))
+    lines = catalog.where(F.col("snapshot") == F.lit(chosen)) if chosen else catalog.limit(0)
     attrs = cat.select_book_attrs(cat.ingest_catalog(lines))
     return book_ops.book_profile(day_reads, attrs)

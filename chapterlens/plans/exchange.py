@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,10 +51,10 @@ def detail_of_day(spark: SparkSession, data_dir: str, day: str) -> DataFrame:
     lines = read_table(spark, data_dir, "read_log").where(F.col("ds") == F.lit(day).cast("date"))
     valid = valid_classified_reads(lines)
     catalog = read_table(spark, data_dir, "book_catalog")
-    day_snapshots = cat.snapshot_per_day(lines, catalog)
-    books = cat.books_in_force(day_snapshots, catalog, read_table(spark, data_dir, "provider_names"))
+    the_day = dt.date.fromisoformat(day)
+    snapshots, books = cat.catalog_for_days(catalog, read_table(spark, data_dir, "provider_names"), the_day, the_day)
     return book_ops.book_detail(
-        book_ops.book_read_sets(valid, day_snapshots, books), book_ops.book_areas(valid, day_snapshots, books)
+        book_ops.book_read_sets(valid, snapshots, books), book_ops.book_areas(valid, snapshots, books)
     )
 
 

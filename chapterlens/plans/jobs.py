@@ -7,6 +7,7 @@ days already marked complete are skipped and their stored rows returned.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,10 +65,11 @@ def daily_read_job(spark: SparkSession, data_dir: str, day: str | None = None, o
         write_partitions(audience.category_totals(reads), f"{out}/category_totals")
         write_partitions(_day_visits(spark, data_dir, [day]), f"{out}/daily_active_users")
         catalog = read_table(spark, data_dir, "book_catalog")
-        day_snapshots = cat.snapshot_per_day(lines, catalog)
-        books = materialize(cat.books_in_force(day_snapshots, catalog, read_table(spark, data_dir, "provider_names")))
+        the_day = dt.date.fromisoformat(day)
+        snapshots, books = cat.catalog_for_days(catalog, read_table(spark, data_dir, "provider_names"), the_day, the_day)
+        books = materialize(books)
         detail = book_ops.book_detail(
-            book_ops.book_read_sets(reads, day_snapshots, books), book_ops.book_areas(reads, day_snapshots, books)
+            book_ops.book_read_sets(reads, snapshots, books), book_ops.book_areas(reads, snapshots, books)
         )
         write_partitions(detail, f"{out}/book_detail")
         mark_complete(spark, out, [day])

@@ -36,14 +36,16 @@ class _Inputs:
         self.valid_rows = valid_classified_reads(self.read_log)
         grain = book_ops.reading_grain(self.valid_rows)
         self.valid = materialize_df(grain) if materialize else grain
-        # With a stored grain, its days are read from the small stored table.
-        days = self.valid if materialize else self.read_log
-        self.day_snapshots = cat.snapshot_per_day(days, self.book_catalog)
-        books = cat.books_in_force(self.day_snapshots, self.book_catalog, self.provider_names)
+        # With a stored grain, its day span is read from the small stored table.
+        first, last = (self.valid if materialize else self.read_log).agg(F.min("ds"), F.max("ds")).first()
+        if first is None:
+            self.snapshots, books = [], cat.books_of(self.book_catalog, self.provider_names, [])
+        else:
+            self.snapshots, books = cat.catalog_for_days(self.book_catalog, self.provider_names, first, last)
         self.books = materialize_df(books) if materialize else books
 
     def args(self):
-        return self.valid, self.day_snapshots, self.books
+        return self.valid, self.snapshots, self.books
 
 
 def ingest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +86,7 @@ def catalog_by_app(spark: SparkSession, data_dir: str, as_of: str | None = None,
 def enrich_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid reads of the reading apps with the day's catalog metadata."""
     inputs = _Inputs(spark, data_dir)
-    return book_ops.enrich_reads(inputs.valid_rows, inputs.day_snapshots, inputs.books)
+    return book_ops.enrich_reads(inputs.valid_rows, inputs.snapshots, inputs.books)
 
 
 def book_areas(spark: SparkSession, data_dir: str) -> DataFrame:

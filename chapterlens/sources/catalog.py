@@ -8,6 +8,8 @@ catalogued that day even if an older snapshot lists it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,53 +85,53 @@ def named_books(book_catalog: DataFrame, provider_names: DataFrame) -> DataFrame
     )
 
 
-def latest_snapshot_date(book_catalog: DataFrame, as_of: str) -> DataFrame:
-    """One row ``(snapshot)``: the greatest snapshot date not after ``as_of`` (none if no such date)."""
-    return (
-        book_catalog.where(F.col("snapshot") <= F.lit(as_of).cast("date"))
-        .agg(F.max("snapshot").alias("snapshot"))
-        .where(F.col("snapshot").isNotNull())
-    )
+def snapshot_dates(book_catalog: DataFrame) -> list[dt.date]:
+    """The catalog's snapshot dates, ascending.
 
+    This is catalog metadata (one value per snapshot), read with a distinct over
+    the snapshot column only; a catalog stored partitioned by snapshot answers
+    it from its partition values.
+    """
+    return sorted(r[0] for r in book_catalog.select("snapshot").distinct().collect())
 
-def latest_snapshot(book_catalog: DataFrame, provider_names: DataFrame, as_of: str) -> DataFrame:
-    """All books of the newest whole snapshot on or before ``as_of``.
 
-    The snapshot is chosen first and only its lines are parsed; the one-row
-    choice is a bounded broadcast side of a semi join.
-    """
-    chosen = F.broadcast(latest_snapshot_date(book_catalog, as_of))
-    lines = book_catalog.join(chosen, "snapshot", "left_semi")
-    return named_books(lines, provider_names)
+def snapshot_on(dates: list[dt.date], day: dt.date) -> dt.date | None:
+    """The newest snapshot date on or before ``day`` (None when there is none)."""
+    earlier = [d for d in dates if d <= day]
+    return earlier[-1] if earlier else None
 
 
-def snapshot_per_day(days: DataFrame, book_catalog: DataFrame) -> DataFrame:
-    """``(ds, snapshot)``: for each day, the newest snapshot date on or before it.
+def snapshots_in_force(dates: list[dt.date], first_day: dt.date, last_day: dt.date) -> list[dt.date]:
+    """The snapshots in force on some day of ``[first_day, last_day]``."""
+    start = snapshot_on(dates, first_day)
+    return [d for d in dates if (start is not None and d == start) or first_day < d <= last_day]
 
-    Both inputs are reduced to distinct dates first, so the inequality join runs
-    over one row per calendar day on each side.
-    """
-    snapshot_dates = book_catalog.select("snapshot").distinct()
-    day_dates = days.select("ds").distinct()
-    return (
-        day_dates.join(F.broadcast(snapshot_dates), F.col("snapshot") <= F.col("ds"), "inner")
-        .groupBy("ds")
-        .agg(F.max("snapshot").alias("snapshot"))
-    )
 
+def snapshot_in_force(day: Column, dates: list[dt.date]) -> Column:
+    """Per row, the newest snapshot date on or before ``day``; null when there is none."""
+    if not dates:
+        return F.lit(None).cast("date")
+    return F.array_max(F.filter(F.array(*[F.lit(d) for d in dates]), lambda s: s <= day))
 
-def with_snapshot(rows: DataFrame, day_snapshots: DataFrame) -> DataFrame:
-    """Add ``snapshot``: the catalog snapshot in force on each row's ``ds``.
 
-    ``day_snapshots`` comes from :func:`snapshot_per_day` and has one row per
-    distinct day, so it is broadcast.  Rows of a day with no snapshot on or
-    before it are dropped.
-    """
-    return rows.join(F.broadcast(day_snapshots), "ds")
+def with_snapshot(rows: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """Add ``snapshot``: the snapshot in force on each row's ``ds`` (null when none)."""
+    return rows.withColumn("snapshot", snapshot_in_force(F.col("ds"), dates))
 
 
-def books_in_force(day_snapshots: DataFrame, book_catalog: DataFrame, provider_names: DataFrame) -> DataFrame:
-    """Named books of every snapshot that is in force on some day of ``day_snapshots``."""
-    used = day_snapshots.select("snapshot").distinct()
-    lines = book_catalog.join(F.broadcast(used), "snapshot", "left_semi")
+def books_of(book_catalog: DataFrame, provider_names: DataFrame, snapshots: list[dt.date]) -> DataFrame:
+    """Named books of the given snapshots only; the snapshot filter reaches the scan."""
+    lines = book_catalog.where(F.col("snapshot").isin([F.lit(d) for d in snapshots])) if snapshots else book_catalog.limit(0)
     return named_books(lines, provider_names)
+
+
+def latest_snapshot(book_catalog: DataFrame, provider_names: DataFrame, as_of: str) -> DataFrame:
+    """All books of the newest whole snapshot on or before ``as_of`` (empty if none)."""
+    chosen = snapshot_on(snapshot_dates(book_catalog), dt.date.fromisoformat(as_of))
+    return books_of(book_catalog, provider_names, [chosen] if chosen else [])
+
+
+def catalog_for_days(book_catalog: DataFrame, provider_names: DataFrame, first_day: dt.date, last_day: dt.date):
+    """Snapshot dates and the named books of the snapshots in force on ``[first_day, last_day]``."""
+    dates = snapshot_dates(book_catalog)
+    return dates, books_of(book_catalog, provider_names, snapshots_in_force(dates, first_day, last_day))
