@@ -132,6 +132,11 @@ def latest_snapshot(book_catalog: DataFrame, provider_names: DataFrame, as_of: s
 
 
 def catalog_for_days(book_catalog: DataFrame, provider_names: DataFrame, first_day: dt.date, last_day: dt.date):
-    """Snapshot dates and the named books of the snapshots in force on ``[first_day, last_day]``."""
-    dates = snapshot_dates(book_catalog)
-    return dates, books_of(book_catalog, provider_names, snapshots_in_force(dates, first_day, last_day))
+    """The snapshots in force on ``[first_day, last_day]`` and their named books.
+
+    For any day of the range, the newest of these snapshots on or before the
+    day is the newest of all snapshots, so the per-row choice only has to look
+    at the few snapshots of the range, however long the catalog's history.
+    """
+    used = snapshots_in_force(snapshot_dates(book_catalog), first_day, last_day)
+    return used, books_of(book_catalog, provider_names, used)

@@ -222,3 +222,19 @@ def test_scan_days_fails_on_a_missing_day_unless_allowed(spark, sf0001):
         valuation.scan_days(spark, sf0001, end="2025-04-10", days=30)
     rows = valuation.scan_days(spark, sf0001, end="2025-04-10", days=30, allow_missing=True)
     assert rows.where("ds < date'2025-03-12'").count() == 0 and rows.count() > 0
+
+
+def test_snapshot_choice_uses_the_newest_on_or_before_the_day(spark):
+    from chapterlens.sources.catalog import snapshot_in_force, snapshot_on, snapshots_in_force
+
+    d = dt.date
+    dates = [d(2023, 12, 20), d(2024, 1, 10), d(2024, 1, 20), d(2024, 2, 5)]
+    assert snapshot_on(dates, d(2024, 1, 5)) == d(2023, 12, 20)
+    assert snapshot_on(dates, d(2023, 12, 1)) is None
+    assert snapshots_in_force(dates, d(2024, 1, 5), d(2024, 1, 25)) == [d(2023, 12, 20), d(2024, 1, 10), d(2024, 1, 20)]
+    days = [d(2023, 12, 1), d(2024, 1, 5), d(2024, 1, 10), d(2024, 1, 31)]
+    df = spark.createDataFrame([(x,) for x in days], "ds date")
+    used = snapshots_in_force(dates, min(days), max(days))
+    got_all = [r.s for r in df.select(snapshot_in_force(F.col("ds"), dates).alias("s")).orderBy("ds").collect()]
+    got_used = [r.s for r in df.select(snapshot_in_force(F.col("ds"), used).alias("s")).orderBy("ds").collect()]
+    assert got_all == got_used == [None, d(2023, 12, 20), d(2024, 1, 10), d(2024, 1, 20)]
