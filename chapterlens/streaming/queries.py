@@ -186,9 +186,9 @@ class _ValueMergeSink:
             .withColumn("bucket", bucket)
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
         )
-        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
-            f"{self.root}/counts"
-        )
+        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "bucket", "batch_id"
+        ).parquet(f"{self.root}/counts")
         stored = spark.read.parquet(f"{self.root}/counts")
         touched = [r[0] for r in stored.where(F.col("batch_id") == batch_id).select("bucket").distinct().collect()]
         if not touched:
