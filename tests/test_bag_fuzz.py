@@ -43,3 +43,28 @@ def test_parsers_follow_the_rule(spark, bags):
         for i, k in enumerate(KEYS):
             if k.strip() == k and k:
                 assert row[f"r{i}"] == want.get(k, ""), (repr(row.bag), k)
+
+
+CATALOG_PIECES = st.sampled_from(["name", "ncp", "author", " name ", "A", "B", "", "1", "包月"])
+LINES = st.lists(st.lists(CATALOG_PIECES, min_size=1, max_size=9).map("\t".join), min_size=1, max_size=60)
+
+
+def expected_attrs(line: str) -> dict[str, str]:
+    """Catalog rule, stated plainly: id first, then key/value pairs; keys trimmed;
+    a final key without a value is ignored; the last value of a key wins."""
+    fields = line.split("\t")
+    result = {}
+    for j in range(1, (len(fields) - 1) // 2 + 1):
+        result[fields[2 * j - 1].strip("".join(chr(i) for i in range(0x21)))] = fields[2 * j]
+    return result
+
+
+@settings(max_examples=6, deadline=None)
+@given(LINES)
+def test_catalog_attributes_follow_the_rule(spark, lines):
+    from chapterlens.functions.text import attribute_map
+
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    rows = df.select("line", attribute_map(F.split("line", "\t", -1)).alias("m")).collect()
+    for row in rows:
+        assert row.m == expected_attrs(row.line), repr(row.line)
