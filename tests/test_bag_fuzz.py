@@ -68,3 +68,25 @@ def test_catalog_attributes_follow_the_rule(spark, lines):
     rows = df.select("line", attribute_map(F.split("line", "\t", -1)).alias("m")).collect()
     for row in rows:
         assert row.m == expected_attrs(row.line), repr(row.line)
+
+
+NUMBER_TEXT = st.lists(st.sampled_from(["+", "-", "0", "7", "9", "2147483648", " ", ".", "x", "７"]), max_size=4).map("".join)
+
+
+def expected_int(text: str) -> int:
+    """Lenient integer, stated plainly: optional sign, ASCII digits, 32-bit range, else 0."""
+    body = text[1:] if text[:1] in "+-" else text
+    if not body or any(c not in "0123456789" for c in body):
+        return 0
+    value = int(text)
+    return value if -(2**31) <= value < 2**31 else 0
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(NUMBER_TEXT, min_size=1, max_size=80))
+def test_lenient_integers_follow_the_rule(spark, texts):
+    from chapterlens.functions.text import lenient_int
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for row in df.select("t", lenient_int(F.col("t")).alias("i")).collect():
+        assert row.i == expected_int(row.t), repr(row.t)
