@@ -46,8 +46,9 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert "ReadSchema: struct<app_key:string,app_id:string>" in plan
 
 
-def test_top_k_limits_rows_per_partition(spark, sf0001):
-    plan = valuation.top_books_by_value(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("fn", [valuation.top_books_by_value, report.top_books], ids=["by_value", "by_readers"])
+def test_top_k_limits_rows_per_partition(spark, sf0001, fn):
+    plan = fn(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
 
 
