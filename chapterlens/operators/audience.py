@@ -108,3 +108,17 @@ def totals_with_revenue(reads: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         parts["ad"].alias("ad_value"),
         parts["paid"].alias("paid_value"),
     ).withColumn("revenue", F.col("ad_value") + F.col("paid_value"))
+
+
+def weekly_active_users(visits: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Distinct devices per reading app and ISO week (weeks start on Monday).
+
+    Counted from the visits themselves: a device active on several days of a
+    week counts once, which summing daily counts cannot give.
+    """
+    week = F.date_trunc("week", F.col("ds")).cast("date")
+    return (
+        visits.where(F.col("app_id").isin(*rules.reading_apps))
+        .groupBy(week.alias("week_start"), "app_id")
+        .agg(F.count_distinct("device_id").alias("wau"))
+    )

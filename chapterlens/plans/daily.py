@@ -196,3 +196,8 @@ def book_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     from chapterlens.operators.retention import book_completion as _completion
 
     return _completion(_valid(spark, data_dir).where(F.col("app_id").isin(*DEFAULT_RULES.reading_apps)))
+
+
+def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct devices per reading app and ISO week."""
+    return audience.weekly_active_users(_valid_visits(spark, data_dir))

@@ -262,3 +262,9 @@ FROM books b CROSS JOIN range(1, 11) t(tenth)
 LEFT JOIN per_reader p ON p.app_id = b.app_id AND p.book_id = b.book_id
 GROUP BY b.app_id, b.book_id, t.tenth
 """
+
+WEEKLY_ACTIVE_USERS_SQL = f"""
+SELECT CAST(date_trunc('week', ds) AS DATE) AS week_start, app_id, count(DISTINCT device_id)::BIGINT AS wau
+FROM ({VALID_VISITS_SQL}) WHERE app_id IN ('10001', '20001')
+GROUP BY ALL
+"""

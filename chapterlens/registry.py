@@ -89,4 +89,5 @@ QUERIES = {
     "reader_retention": daily.reader_retention,
     "provider_value_trend": valuation.provider_value_trend,
     "book_completion": daily.book_completion,
+    "weekly_active_users": daily.weekly_active_users,
 }

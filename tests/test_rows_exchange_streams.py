@@ -69,3 +69,10 @@ def test_book_completion_on_odd_rows(spark, odd_dir, duck_odd):
     from chapterlens.plans.daily_sql import BOOK_COMPLETION_SQL
 
     assert_matches_sql(daily.book_completion(spark, odd_dir), duck_odd, BOOK_COMPLETION_SQL)
+
+
+def test_weekly_active_users_matches_sql(spark, sf001, duck_sf001, odd_dir, duck_odd):
+    from chapterlens.plans.daily_sql import WEEKLY_ACTIVE_USERS_SQL
+
+    assert_matches_sql(daily.weekly_active_users(spark, sf001), duck_sf001, WEEKLY_ACTIVE_USERS_SQL)
+    assert_matches_sql(daily.weekly_active_users(spark, odd_dir), duck_odd, WEEKLY_ACTIVE_USERS_SQL)
