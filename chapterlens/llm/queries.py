@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chapterlens.llm import packing, page_text, pii, quality, token_counts
+from chapterlens.llm import near_duplicates as duplicates
+from chapterlens.llm import token_matrices as matrices
+from chapterlens.llm import leaks, licences, packing, page_text, pii, quality, token_counts
 from chapterlens.llm.texts import tokenizer_file
 from chapterlens.tables import read_table
 
@@ -44,3 +46,23 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     return page_text.page_texts(read_table(spark, data_dir, "pages"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates of each document; a document that repeats no other is its own class."""
+    return duplicates.duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a passage of the benchmark, with the passage and the number of edits."""
+    return leaks.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as rows of 2,048 token ids with the borders of their segments."""
+    return matrices.pack_token_matrices(read_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states."""
+    return licences.find_licences(read_table(spark, data_dir, "documents"))
