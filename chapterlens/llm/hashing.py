@@ -28,18 +28,21 @@ def _powers_to(size: int) -> list[np.ndarray]:
     return _powers
 
 
+def stretch_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each stretch of bytes, by prefix sums of a polynomial."""
+    powers, inverse = _powers_to(len(raw) + 1)
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum((raw + np.uint64(1)) * powers[: len(raw)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 def word_hashes(text: bytes) -> np.ndarray:
-    """A hash of each word, by prefix sums of a polynomial over the bytes."""
+    """A hash of each word."""
     raw = np.frombuffer(text, np.uint8)
-    size = len(raw)
-    letter = np.zeros(size + 2, bool)
+    letter = np.zeros(len(raw) + 2, bool)
     np.logical_not(SPACE[raw], out=letter[1:-1])
     borders = np.flatnonzero(letter[1:] != letter[:-1])
-    starts, ends = borders[::2], borders[1::2]
-    powers, inverse = _powers_to(size + 1)
-    sums = np.zeros(size + 1, np.uint64)
-    np.cumsum((raw + np.uint64(1)) * powers[:size], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverse[starts])
+    return stretch_hashes(raw, borders[::2], borders[1::2])
 
 
 def shingle_hashes(text: bytes, size: int = 5) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chapterlens.llm import near_duplicates as duplicates
 from chapterlens.llm import token_matrices as matrices
-from chapterlens.llm import leaks, licences, packing, page_text, pii, quality, token_counts
+from chapterlens.llm import leaks, licences, packing, page_text, pii, quality, repeats, token_counts
 from chapterlens.llm.texts import tokenizer_file
 from chapterlens.tables import read_table
 
@@ -66,3 +66,9 @@ def token_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states."""
     return licences.find_licences(read_table(spark, data_dir, "documents"))
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without stretches of 100 bytes or more that stand earlier."""
+    cleaned = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
