@@ -7,7 +7,8 @@ small cardinalities the sketch keeps the hashed values themselves, so small
 counts (a single reader, a handful of books) come out exact; large counts have
 a relative standard error of about ``1.04 / sqrt(2 ** lg_k)``.
 
-Tuples (book, reader, chapter) are sketched through their 64-bit hash.
+Tuples (book, reader, chapter) are sketched through their 64-bit hash, and so are
+devices, because sketches ignore empty strings while an empty device counts.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def approx_daily_active_users(visits: DataFrame, days: DataFrame, reading_apps)
     from chapterlens.operators.audience import day_app_grid
 
     counts = visits.where(F.col("app_id").isin(*reading_apps)).groupBy("ds", "app_id").agg(
-        _approx(F.col("device_id"), DASHBOARD_LG_K).alias("dau")
+        _approx(F.xxhash64("device_id"), DASHBOARD_LG_K).alias("dau")
     )
     return day_app_grid(days, reading_apps).join(counts, ["ds", "app_id"], "left").select(
         "ds", "app_id", F.coalesce(F.col("dau"), F.lit(0)).cast("bigint").alias("dau")

@@ -72,12 +72,13 @@ def import_book_detail(spark: SparkSession, data_dir: str, day: str | None = Non
 
 
 def export_book_value(
-    spark: SparkSession, data_dir: str, end: str | None = None, days: int = 30, out: str | None = None
+    spark: SparkSession, data_dir: str, end: str | None = None, days: int = 30, out: str | None = None,
+    allow_missing: bool = False,
 ) -> DataFrame:
     """Write catalogued book values as tab-separated text and return the lines."""
     end = _day(spark, data_dir, end)
     path = f"{out or run_folder(spark, 'book_value_text')}/ds={end}"
-    ex.write_lines(ex.book_value_lines(enrich_values(spark, data_dir, end, days)), path)
+    ex.write_lines(ex.book_value_lines(enrich_values(spark, data_dir, end, days, allow_missing)), path)
     return ex.read_lines(spark, path)
 
 

@@ -25,6 +25,10 @@ from chapterlens.tables import last_day, read_table
 from chapterlens.workspace import materialize, run_folder
 
 HEADLINE_COLUMNS = ("ds", "app_id", "books", "readers", "chapter_reads", "dau")
+TOTALS_SCHEMA = "ds date, app_id string, books bigint, readers bigint, chapter_reads bigint"
+USERS_SCHEMA = "ds date, app_id string, dau bigint"
+SUMMARY_SCHEMA = f"{TOTALS_SCHEMA}, dau bigint, revenue bigint, per_user decimal(20,3)"
+VALUE_SCHEMA = f"ds date, book_id string, app_id string, value {value_ops.VALUE_TYPE}, name string, author string, provider string"
 
 
 def _day_visits(spark: SparkSession, data_dir: str, days: list[str]) -> DataFrame:
@@ -33,6 +37,12 @@ def _day_visits(spark: SparkSession, data_dir: str, days: list[str]) -> DataFram
     return audience.daily_active_users(visit_source.valid_visits(mapped), log)
 
 
+def _days_with_lines(read_log: DataFrame, days: Sequence[str]) -> list[str]:
+    """The days whose log has arrived; others must stay open for a later run."""
+    found = read_log.where(F.col("ds").isin([F.lit(d).cast("date") for d in days])).select("ds").distinct()
+    return sorted(row["ds"].isoformat() for row in found.collect())
+
+
 def _headline(totals: DataFrame, dau: DataFrame, days: DataFrame) -> DataFrame:
     grid = audience.day_app_grid(days, DEFAULT_RULES.summary_apps)
     reading = F.col("app_id").isin(*DEFAULT_RULES.reading_apps)
@@ -59,8 +69,9 @@ def daily_read_job(spark: SparkSession, data_dir: str, day: str | None = None, o
         day_lit = F.lit(day).cast("date")
         lines = read_log.where(F.col("ds") == day_lit)
         staged = valid_reads(with_category(reads_from_log(lines)))
-        write_partitions(staged.select("ds", "book_id", "app_id", "reader_id", "chapter", "area", "category", "usertype", "booktype"), f"{out}/_stage/valid_reads")
-        reads = read_partitions(spark, f"{out}/_stage/valid_reads", [day])
+        staged = staged.select("ds", "book_id", "app_id", "reader_id", "chapter", "area", "category", "usertype", "booktype")
+        write_partitions(staged, f"{out}/_stage/valid_reads")
+        reads = read_partitions(spark, f"{out}/_stage/valid_reads", staged.schema, [day])
         write_partitions(audience.app_totals(reads), f"{out}/app_totals")
         write_partitions(audience.category_totals(reads), f"{out}/category_totals")
         write_partitions(_day_visits(spark, data_dir, [day]), f"{out}/daily_active_users")
@@ -72,9 +83,9 @@ def daily_read_job(spark: SparkSession, data_dir: str, day: str | None = None, o
             book_ops.book_read_sets(reads, snapshots, books), book_ops.book_areas(reads, snapshots, books)
         )
         write_partitions(detail, f"{out}/book_detail")
-        mark_complete(spark, out, [day])
-    totals = read_partitions(spark, f"{out}/app_totals", [day])
-    dau = read_partitions(spark, f"{out}/daily_active_users", [day])
+        mark_complete(spark, out, _days_with_lines(read_log, [day]))
+    totals = read_partitions(spark, f"{out}/app_totals", TOTALS_SCHEMA, [day])
+    dau = read_partitions(spark, f"{out}/daily_active_users", USERS_SCHEMA, [day])
     days = spark.range(1).select(F.lit(day).cast("date").alias("ds"))
     return _headline(totals, dau, days).select(*HEADLINE_COLUMNS)
 
@@ -83,14 +94,15 @@ def publish_days(spark: SparkSession, data_dir: str, days: Sequence[str] | None
     """Publish the daily summary of each requested day once; returns the published rows.
 
     All pending days are computed in one job and written with dynamic
-    partition overwrite (only their partitions change), then marked complete.
+    partition overwrite (only their partitions change), then marked complete.  A
+    day without any log line stays pending, so a later run publishes it.
     """
     read_log = read_table(spark, data_dir, "read_log")
     out = out or run_folder(spark, "published")
     if days is None:
         days = [r[0].isoformat() for r in read_log.select("ds").distinct().collect()]
     days = sorted(set(days))
-    pending = [d for d in days if d not in completed_days(spark, out)]
+    pending = _days_with_lines(read_log, sorted(set(days) - completed_days(spark, out)))
     if pending:
         day_dates = [F.lit(d).cast("date") for d in pending]
         lines = read_log.where(F.col("ds").isin(day_dates))
@@ -99,9 +111,9 @@ def publish_days(spark: SparkSession, data_dir: str, days: Sequence[str] | None
         rows = summary.daily_summary(totals, None, _day_visits(spark, data_dir, pending), lines)
         write_partitions(rows, f"{out}/daily_summary")
         mark_complete(spark, out, pending)
-    return read_partitions(spark, f"{out}/daily_summary", days).select(
-        "ds", "app_id", "books", "readers", "chapter_reads", "dau", "revenue", "per_user"
-    )
+    if not completed_days(spark, out):
+        return spark.createDataFrame([], SUMMARY_SCHEMA)
+    return read_partitions(spark, f"{out}/daily_summary", SUMMARY_SCHEMA, days)
 
 
 def book_value_job(
@@ -115,17 +127,17 @@ def book_value_job(
     """Trailing-window book value with catalog metadata, written per end day.
 
     Fails when a window day has no log line unless ``allow_missing``.  An end
-    day already written is not recomputed.
+    day already written is not recomputed; windows of different lengths are kept apart.
     """
     read_log = read_table(spark, data_dir, "read_log")
     end = end or last_day(read_log)
-    out = out or run_folder(spark, "book_value")
+    out = f"{out or run_folder(spark, 'book_value')}/{days}-days"
     if end not in completed_days(spark, out):
         billed = with_billing(reads_from_log(scan_days(read_log, end, days, allow_missing)))
         books = cat.latest_snapshot(read_table(spark, data_dir, "book_catalog"), read_table(spark, data_dir, "provider_names"), end)
         values = value_ops.enrich_values(value_ops.book_value(value_ops.billing_counts(billed)), books)
         write_partitions(values.withColumn("ds", F.lit(end).cast("date")), f"{out}/book_value")
         mark_complete(spark, out, [end])
-    return read_partitions(spark, f"{out}/book_value", [end]).select(
+    return read_partitions(spark, f"{out}/book_value", VALUE_SCHEMA, [end]).select(
         "book_id", "app_id", "value", "name", "author", "provider"
     )

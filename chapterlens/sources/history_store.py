@@ -32,12 +32,18 @@ class HistoryStore:
             return False
 
     def read(self) -> DataFrame:
+        """The stored rows; none before the first write."""
+        if not self.exists():
+            return self.spark.createDataFrame([], SCHEMA)
         return self.spark.read.schema(SCHEMA).parquet(self.path)
 
     def seed(self, history: DataFrame) -> None:
-        """Create the table from an existing history when it does not exist yet."""
-        if not self.exists():
-            history.select(*COLUMNS).write.mode("errorifexists").parquet(self.path)
+        """Store the rows of an existing history whose id is absent.
+
+        A seed that was stopped half way is completed by the next one.
+        """
+        absent = history.select(*COLUMNS).join(self.read().select("id"), "id", "left_anti")
+        absent.select(*COLUMNS).write.mode("append").parquet(self.path)
 
     def append(self, metric_rows: DataFrame) -> None:
         """Store metric rows whose id is absent.
