@@ -92,7 +92,7 @@ def bag_values(bag: Column) -> Column:
     entries = F.split(bag, "\x02", -1)
 
     def value(e: Column) -> Column:
-        after = F.substring(e, F.instr(e, "\x03") + 1, 1 << 30)
+        after = F.substr(e, F.instr(e, "\x03") + 1)
         return F.when(F.instr(e, "\x03") > 0, F.substring_index(after, "\x03", 1)).otherwise(F.lit(""))
 
     return F.reverse(F.transform(entries, value))

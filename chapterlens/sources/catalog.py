@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from chapterlens import config as C
 from chapterlens.functions.text import attribute_arrays, attribute_map, is_blank, pick_param, split_keep_empty
-from chapterlens.tables import spread
 
 
 def _attr(name: str) -> Column:
@@ -31,7 +30,7 @@ def ingest_catalog(book_catalog: DataFrame, sep: str = "\t") -> DataFrame:
     """
     fields = split_keep_empty(F.col("line"), sep)
     parsed = (
-        spread(book_catalog).select("snapshot", fields.alias("f"))
+        book_catalog.select("snapshot", fields.alias("f"))
         .where(~is_blank(F.col("f")[0]))
         .select("snapshot", F.col("f")[0].alias("book_id"), attribute_map(F.col("f")).alias("attrs"))
     )
@@ -66,7 +65,7 @@ def book_triples(book_catalog: DataFrame, sep: str = "\t") -> DataFrame:
     map has to be built or aggregated.
     """
     fields = split_keep_empty(F.col("line"), sep)
-    lines = spread(book_catalog).select("snapshot", fields.alias("f")).where(~is_blank(F.col("f")[0]))
+    lines = book_catalog.select("snapshot", fields.alias("f")).where(~is_blank(F.col("f")[0]))
     arrays = lines.select("snapshot", F.col("f")[0].alias("book_id"), *[
         a.alias(n) for a, n in zip(attribute_arrays(F.col("f")), ("keys", "values"))
     ])

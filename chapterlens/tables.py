@@ -37,19 +37,3 @@ def last_day(table: DataFrame, column: str = "ds") -> str:
     if value is None:
         raise ValueError(f"table has no {column} value to default to")
     return value.isoformat()
-
-
-def spread(table: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer splits than cores.
-
-    A large input arrives in many file splits and is returned unchanged.  A
-    small table stored as a few row groups would otherwise be parsed by one
-    task; round-robin repartitioning its raw rows lets every core parse.
-    Filters on the table's columns still reach the scan below the exchange.
-    """
-    if table.isStreaming:
-        return table
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if table.rdd.getNumPartitions() >= cores:
-        return table
-    return table.repartition(cores)
