@@ -11,16 +11,19 @@ import numpy as np
 
 from chapterlens.llm.hashing import BASE, mix
 
-RUN = 32
+RUN = 24
 
 
 def run_hashes(raw: np.ndarray) -> np.ndarray:
-    """A hash for each run of ``RUN`` bytes, by doubling the length hashed."""
-    hashes, length = raw.astype(np.uint64) + np.uint64(1), 1
+    """A hash for each run of ``RUN`` bytes, by joining shorter runs."""
+    by_length = {1: raw.astype(np.uint64) + np.uint64(1)}
+    hashes, length = by_length[1], 1
     while length < RUN:
-        factor = np.uint64(pow(BASE, length, 1 << 64))
-        hashes = hashes[:-length] * factor + hashes[length:]
-        length *= 2
+        step = min(length, RUN - length)
+        added = by_length[step][length : len(raw) - step + 1]
+        hashes = hashes[: len(added)] * np.uint64(pow(BASE, step, 1 << 64)) + added
+        length += step
+        by_length[length] = hashes
     return mix(hashes)
 
 
