@@ -34,7 +34,8 @@ from chapterlens.llm.texts import raw_texts, whole_texts
 from chapterlens.workspace import materialize
 
 LENGTH = 100
-MAX_SEGMENTS = 1000
+#: Different segments of an anchor that are merged together: at most 4 MB of text.
+MAX_SEGMENTS = 20_000
 #: Bytes merged at a time.
 BLOCK_BYTES = 500_000
 SPAN = "doc_id long, start int, end int"
@@ -122,7 +123,7 @@ def _merge_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
             if sizes[border - 1] - (sizes[done - 1] if done else 0) >= BLOCK_BYTES:
                 yield spans(rows.slice(done, border - done))
                 done = int(border)
-        held = rows.slice(done).combine_chunks().to_batches()
+        held = [rest for rest in rows.slice(done).combine_chunks().to_batches() if rest.num_rows]
     if held:
         yield spans(pa.Table.from_batches(held))
 
