@@ -36,8 +36,8 @@ from chapterlens.workspace import materialize
 LENGTH = 100
 #: Different segments of an anchor that are merged together: at most 4 MB of text.
 MAX_SEGMENTS = 20_000
-#: Bytes merged at a time.
-BLOCK_BYTES = 500_000
+#: Bytes merged at a time, so that the arrays of a turn stay in a processor's cache.
+BLOCK_BYTES = 100_000
 SPAN = "doc_id long, start int, end int"
 
 
