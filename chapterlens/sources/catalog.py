@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chapterlens import config as C
@@ -139,3 +139,37 @@ def catalog_for_days(book_catalog: DataFrame, provider_names: DataFrame, first_d
     """
     used = snapshots_in_force(snapshot_dates(book_catalog), first_day, last_day)
     return used, books_of(book_catalog, provider_names, used)
+
+
+def catalog_history(book_catalog: DataFrame, sep: str = "\t") -> DataFrame:
+    """One row per book and period in which successive snapshots list it unchanged.
+
+    ``valid_to`` is the day before the snapshot that ends the period, null for
+    books that the newest snapshot still lists that way.  Of several lines of a
+    book in one snapshot, the one with the greatest name, author and provider
+    counts, then the one with the greatest other attributes.
+    """
+    first = ("name", "author", "ncp")
+    order = (*first, *(k for k in C.BOOK_ATTRIBUTES if k not in first))
+    fields = split_keep_empty(F.col("line"), sep)
+    lines = (
+        book_catalog.select("snapshot", fields.alias("f"))
+        .where(~is_blank(F.col("f")[0]))
+        .select("snapshot", F.col("f")[0].alias("book_id"), attribute_map(F.col("f")).alias("attrs"))
+    )
+    books = lines.groupBy("snapshot", "book_id").agg(F.max(F.struct(*[_attr(k).alias(k) for k in order])).alias("book"))
+
+    dates = snapshot_dates(book_catalog)
+    all_dates = F.array(*[F.lit(d) for d in dates]).cast("array<date>")
+    by_date = Window.partitionBy("book_id").orderBy("position")
+    unchanged = (F.lag("position").over(by_date) == F.col("position") - 1) & (F.lag("book").over(by_date) == F.col("book"))
+    periods = (
+        books.withColumn("position", F.array_position(all_dates, F.col("snapshot")))
+        .withColumn("starts", F.when(unchanged, 0).otherwise(1))
+        .withColumn("period", F.sum("starts").over(by_date))
+        .groupBy("book_id", "period")
+        .agg(F.min("snapshot").alias("valid_from"), F.max("position").alias("last"), F.first("book").alias("book"))
+    )
+    # The position counts from 1, so it is the index of the following date.
+    valid_to = F.date_sub(F.get(all_dates, F.col("last").cast("int")), 1)
+    return periods.select("book_id", "valid_from", valid_to.alias("valid_to"), *[f"book.{k}" for k in C.BOOK_ATTRIBUTES])

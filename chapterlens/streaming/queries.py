@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from chapterlens.config import DEFAULT_RULES
 from chapterlens.functions.classify import category_weight, codes_with_component
 from chapterlens.operators.audience import day_app_grid
-from chapterlens.operators.reads import is_valid_read, reads_from_log, with_billing, with_category
+from chapterlens.operators.reads import is_valid_read, reads_from_log, timed_valid_reads, with_billing, with_category
 from chapterlens.operators.revenue import per_user
 from chapterlens.operators.value import VALUE_TYPE, enrich_values
 from chapterlens.sources import catalog as cat
@@ -33,6 +33,7 @@ from chapterlens.streaming.incremental import (
     read_table_stream,
     run_to_completion,
 )
+from chapterlens.streaming.progress import ProgressTable
 from chapterlens.tables import last_day, read_table, table_path
 from chapterlens.workspace import run_folder
 
@@ -222,3 +223,11 @@ def stream_book_value(
     values = spark.read.parquet(f"{root}/values").select("book_id", "app_id", "value")
     books = cat.latest_snapshot(read_table(spark, data_dir, "book_catalog"), read_table(spark, data_dir, "provider_names"), as_of)
     return enrich_values(values, books)
+
+
+def stream_reading_progress(spark: SparkSession, data_dir: str, root: str | None = None, merge_every: int = 20) -> DataFrame:
+    """Each reader's last and furthest chapter of every book, maintained from the read stream."""
+    root = root or run_folder(spark, "stream_progress")
+    table = ProgressTable(spark, root, merge_every)
+    run_to_completion(timed_valid_reads(_log_stream(spark, data_dir, "read_log")), table, f"{root}/_checkpoint")
+    return table.read()
