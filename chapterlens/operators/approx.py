@@ -51,12 +51,25 @@ def approx_category_totals(reads: DataFrame) -> DataFrame:
     )
 
 
-def approx_provider_stats(catalogued_reads: DataFrame) -> DataFrame:
-    """Approximate distinct books, readers and reader-chapter pairs per day, app and provider."""
-    return catalogued_reads.groupBy("ds", "app_id", "provider").agg(
-        _approx(F.col("book_id"), DASHBOARD_LG_K).alias("books"),
-        _approx(F.col("reader_id"), DASHBOARD_LG_K).alias("readers"),
-        _approx(_tuple("reader_id", "chapter"), DASHBOARD_LG_K).alias("chapter_reads"),
+def book_sketches(reads: DataFrame) -> DataFrame:
+    """Sketches of the readers and reader-chapter pairs per day, app and book."""
+    return reads.groupBy("ds", "app_id", "book_id").agg(
+        F.hll_sketch_agg("reader_id", DASHBOARD_LG_K).alias("reader_sketch"),
+        F.hll_sketch_agg(_tuple("reader_id", "chapter"), DASHBOARD_LG_K).alias("chapter_sketch"),
+    )
+
+
+def approx_provider_stats(catalogued_sketches: DataFrame) -> DataFrame:
+    """Books and approximate distinct readers and reader-chapter pairs per day, app and provider.
+
+    Takes :func:`book_sketches` with the provider of each book, so that the
+    catalog meets one row per book and day, never single reads.
+    """
+    def merged(sketch: str) -> Column:
+        return F.round(F.hll_sketch_estimate(F.hll_union_agg(sketch))).cast("bigint")
+
+    return catalogued_sketches.groupBy("ds", "app_id", "provider").agg(
+        F.count("*").alias("books"), merged("reader_sketch").alias("readers"), merged("chapter_sketch").alias("chapter_reads")
     )
 
 

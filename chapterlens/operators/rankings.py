@@ -27,15 +27,19 @@ def band_of(readers, rules: Rules = DEFAULT_RULES):
     return expr
 
 
-def audience_bands(stats: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Books per audience band for each day, app and category, all five bands present."""
+def audience_bands(stats: DataFrame, rules: Rules = DEFAULT_RULES, groups: DataFrame | None = None) -> DataFrame:
+    """Books per audience band for each day, app and category, all five bands present.
+
+    ``groups`` lists the days, apps and categories to report, read or not; by
+    default those with a read book.
+    """
     grouped = (
         stats.withColumn("band", band_of(F.col("readers"), rules))
         .groupBy("ds", "app_id", "category", "band")
         .agg(F.count("*").alias("books"), F.sum("readers").alias("readers"), F.sum("chapter_reads").alias("chapter_reads"))
     )
     band_table = F.array(*[F.struct(F.lit(b).alias("band"), F.lit(label).alias("label")) for b, label, _, _ in rules.bands])
-    grid = stats.select("ds", "app_id", "category").distinct().select(
+    grid = (stats if groups is None else groups).select("ds", "app_id", "category").distinct().select(
         "ds", "app_id", "category", F.inline(band_table)
     )
     return grid.join(grouped, ["ds", "app_id", "category", "band"], "left").select(
@@ -78,11 +82,12 @@ def top_books(stats_with_meta: DataFrame, areas: DataFrame, k: int = DEFAULT_RUL
     )
 
 
-def top_providers(stats: DataFrame, k: int = DEFAULT_RULES.top_providers) -> DataFrame:
+def top_providers(stats: DataFrame, k: int = DEFAULT_RULES.top_providers, apps: DataFrame | None = None) -> DataFrame:
     """Top ``k`` providers by readers per day and app, then one 'other' row for the rest.
 
     The 'other' row is always present, takes the next rank and sums the
-    providers ranked after ``k`` (zero when there are none).
+    providers ranked after ``k`` (zero when there are none).  ``apps`` lists the
+    days and apps that have it even where nothing was read.
     """
     w = Window.partitionBy("ds", "app_id").orderBy(F.desc("readers"), F.asc("provider"))
     ranked = stats.withColumn("rank", F.row_number().over(w))
@@ -93,6 +98,8 @@ def top_providers(stats: DataFrame, k: int = DEFAULT_RULES.top_providers) -> Dat
         (F.least(F.count("*"), F.lit(k)) + 1).cast("int").alias("rank"),
         *[F.coalesce(F.sum(F.when(F.col("rank") > k, F.col(m))), F.lit(0)).cast("bigint").alias(m) for m in MEASURES],
     )
+    if apps is not None:
+        tail = apps.join(tail, ["ds", "app_id"], "left").fillna({"rank": 1, **dict.fromkeys(MEASURES, 0)})
     other = tail.select(
         "ds", "app_id", "rank", F.lit(None).cast("string").alias("provider"), F.lit(True).alias("is_other"), *MEASURES
     )

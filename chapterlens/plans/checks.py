@@ -91,12 +91,8 @@ def approx_provider_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     log = read_table(spark, data_dir, "read_log")
     catalog = read_table(spark, data_dir, "book_catalog")
     snapshots, books = _catalog_for_log(spark, data_dir, log, catalog)
-    reads = book_ops.catalogued(
-        book_ops.reading_app_reads(valid_classified_reads(log)).select("ds", "app_id", "book_id", "reader_id", "chapter"),
-        snapshots,
-        books,
-    )
-    return approx.approx_provider_stats(reads)
+    sketches = approx.book_sketches(book_ops.reading_app_reads(valid_classified_reads(log)))
+    return approx.approx_provider_stats(book_ops.catalogued(sketches, snapshots, books))
 
 
 def approx_period_readers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Daily audience and revenue queries over a data folder.
 
 Each function takes a Spark session and a data folder and returns a lazy
-DataFrame; nothing is collected.  They compose the operators of
+DataFrame; nothing is collected.  ``start`` and ``end`` restrict a query to a range of days.  They compose the operators of
 :mod:`chapterlens.operators` and :mod:`chapterlens.sources`.
 """
 
@@ -15,20 +15,20 @@ from pyspark.sql import functions as F
 from chapterlens.operators import audience, reads, revenue, summary
 from chapterlens.sources import visits as visit_source
 from chapterlens.sources.read_log import ingest_read_log as _ingest_read_log
-from chapterlens.tables import read_table
+from chapterlens.tables import in_days, read_table
 
 
-def _read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "read_log")
+def _read_log(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    return in_days(read_table(spark, data_dir, "read_log"), start, end)
 
 
-def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reads.valid_classified_reads(_read_log(spark, data_dir))
+def _valid(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    return reads.valid_classified_reads(_read_log(spark, data_dir, start, end))
 
 
-def _valid_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def _valid_visits(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     mapped = visit_source.map_app_keys(
-        visit_source.ingest_visits(read_table(spark, data_dir, "visit_log")),
+        visit_source.ingest_visits(in_days(read_table(spark, data_dir, "visit_log"), start, end)),
         read_table(spark, data_dir, "app_keys"),
     )
     return visit_source.valid_visits(mapped)
@@ -103,36 +103,36 @@ def valid_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return _valid_visits(spark, data_dir)
 
 
-def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_active_users(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Distinct devices per day and reading app, zero rows included."""
-    visit_days = read_table(spark, data_dir, "visit_log")
-    return audience.daily_active_users(_valid_visits(spark, data_dir), visit_days)
+    visit_days = in_days(read_table(spark, data_dir, "visit_log"), start, end)
+    return audience.daily_active_users(_valid_visits(spark, data_dir, start, end), visit_days)
 
 
-def app_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def app_totals(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Distinct books, readers and chapter reads per day and app."""
-    return audience.app_totals(_valid(spark, data_dir))
+    return audience.app_totals(_valid(spark, data_dir, start, end))
 
 
-def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_totals(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Distinct books, readers and chapter reads per day, app and category."""
-    return audience.category_totals(_valid(spark, data_dir))
+    return audience.category_totals(_valid(spark, data_dir, start, end))
 
 
-def category_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_grid(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """The seven report categories per reading app and day, zero-filled."""
-    return audience.category_grid(audience.category_totals(_valid(spark, data_dir)), _read_log(spark, data_dir))
+    return audience.category_grid(audience.category_totals(_valid(spark, data_dir, start, end)), _read_log(spark, data_dir, start, end))
 
 
-def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Weighted revenue score per day and app, split into ad and paid parts."""
-    return revenue.daily_revenue(audience.category_totals(_valid(spark, data_dir)))
+    return revenue.daily_revenue(audience.category_totals(_valid(spark, data_dir, start, end)))
 
 
-def revenue_per_dau(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_per_dau(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Revenue score per daily active user, per reading app and day."""
-    rev = revenue.daily_revenue(audience.category_totals(_valid(spark, data_dir)))
-    return revenue.revenue_per_dau(rev, daily_active_users(spark, data_dir))
+    rev = revenue.daily_revenue(audience.category_totals(_valid(spark, data_dir, start, end)))
+    return revenue.revenue_per_dau(rev, daily_active_users(spark, data_dir, start, end))
 
 
 def category_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,11 +145,11 @@ def metric_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.metric_rows(revenue_per_dau(spark, data_dir))
 
 
-def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_summary(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Headline row per day and app: audience, dau, revenue and revenue per user."""
-    totals = audience.totals_with_revenue(_valid(spark, data_dir))
-    dau = daily_active_users(spark, data_dir)
-    return summary.daily_summary(totals, None, dau, _read_log(spark, data_dir))
+    totals = audience.totals_with_revenue(_valid(spark, data_dir, start, end))
+    dau = daily_active_users(spark, data_dir, start, end)
+    return summary.daily_summary(totals, None, dau, _read_log(spark, data_dir, start, end))
 
 
 def label_apps(spark: SparkSession, data_dir: str) -> DataFrame:

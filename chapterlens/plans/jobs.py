@@ -31,7 +31,8 @@ SUMMARY_SCHEMA = f"{TOTALS_SCHEMA}, dau bigint, revenue bigint, per_user decimal
 VALUE_SCHEMA = f"ds date, book_id string, app_id string, value {value_ops.VALUE_TYPE}, name string, author string, provider string"
 
 
-def _day_visits(spark: SparkSession, data_dir: str, days: list[str]) -> DataFrame:
+def day_active_users(spark: SparkSession, data_dir: str, days: list[str]) -> DataFrame:
+    """Active users of the listed days; only their visit lines are read."""
     log = read_table(spark, data_dir, "visit_log").where(F.col("ds").isin([F.lit(d).cast("date") for d in days]))
     mapped = visit_source.map_app_keys(visit_source.ingest_visits(log), read_table(spark, data_dir, "app_keys"))
     return audience.daily_active_users(visit_source.valid_visits(mapped), log)
@@ -74,7 +75,7 @@ def daily_read_job(spark: SparkSession, data_dir: str, day: str | None = None, o
         reads = read_partitions(spark, f"{out}/_stage/valid_reads", staged.schema, [day])
         write_partitions(audience.app_totals(reads), f"{out}/app_totals")
         write_partitions(audience.category_totals(reads), f"{out}/category_totals")
-        write_partitions(_day_visits(spark, data_dir, [day]), f"{out}/daily_active_users")
+        write_partitions(day_active_users(spark, data_dir, [day]), f"{out}/daily_active_users")
         catalog = read_table(spark, data_dir, "book_catalog")
         the_day = dt.date.fromisoformat(day)
         snapshots, books = cat.catalog_for_days(catalog, read_table(spark, data_dir, "provider_names"), the_day, the_day)
@@ -108,7 +109,7 @@ def publish_days(spark: SparkSession, data_dir: str, days: Sequence[str] | None
         lines = read_log.where(F.col("ds").isin(day_dates))
         valid = valid_reads(with_category(reads_from_log(lines)))
         totals = audience.totals_with_revenue(valid)
-        rows = summary.daily_summary(totals, None, _day_visits(spark, data_dir, pending), lines)
+        rows = summary.daily_summary(totals, None, day_active_users(spark, data_dir, pending), lines)
         write_partitions(rows, f"{out}/daily_summary")
         mark_complete(spark, out, pending)
     if not completed_days(spark, out):

@@ -7,35 +7,43 @@ snapshot.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chapterlens.config import DEFAULT_RULES
 from chapterlens.operators import books as book_ops
 from chapterlens.operators import rankings
 from chapterlens.operators.reads import valid_classified_reads
 from chapterlens.sources import catalog as cat
-from chapterlens.tables import last_day, read_table
+from chapterlens.tables import in_days, last_day, read_table
 from chapterlens.workspace import materialize as materialize_df
 
+REPORT_SCHEMA = """section string, ds date, app_id string, category string, rank int, item string, name string,
+    author string, provider string, areas array<int>, books bigint, readers bigint, chapter_reads bigint,
+    book_share double, reader_share double, chapter_share double"""
+
 
 class _Inputs:
     """The tables a report query reads, and the catalog in force per read day.
 
-    ``valid`` is the distinct reading grain.  With ``materialize`` the grain
-    and the catalog books in force are checkpointed to the session's shared
+    ``valid`` are the valid reads.  With ``materialize`` their distinct grain
+    and the catalog books in force are stored in the session's shared
     checkpoint folder first, so a report with several branches parses the log
     and the catalog once and every branch reads the stored rows (which also
     survive the loss of the executors that computed them).
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = False):
-        self.read_log = read_table(spark, data_dir, "read_log")
+    def __init__(
+        self, spark: SparkSession, data_dir: str, materialize: bool = False, start: str | None = None, end: str | None = None
+    ):
+        self.read_log = in_days(read_table(spark, data_dir, "read_log"), start, end)
         self.book_catalog = read_table(spark, data_dir, "book_catalog")
         self.provider_names = read_table(spark, data_dir, "provider_names")
         self.valid_rows = valid_classified_reads(self.read_log)
-        grain = book_ops.reading_grain(self.valid_rows)
-        self.valid = materialize_df(grain) if materialize else grain
+        self.valid = materialize_df(book_ops.reading_grain(self.valid_rows)) if materialize else self.valid_rows
         # With a stored grain, its day span is read from the small stored table.
         first, last = (self.valid if materialize else self.read_log).agg(F.min("ds"), F.max("ds")).first()
         if first is None:
@@ -135,9 +143,11 @@ def provider_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.provider_shares(provider_stats(spark, data_dir))
 
 
-def top_books(spark: SparkSession, data_dir: str, k: int = DEFAULT_RULES.top_books) -> DataFrame:
+def top_books(
+    spark: SparkSession, data_dir: str, k: int = DEFAULT_RULES.top_books, start: str | None = None, end: str | None = None
+) -> DataFrame:
     """Top books by readers per day, app and category, with metadata and areas."""
-    inputs = _Inputs(spark, data_dir, materialize=True)
+    inputs = _Inputs(spark, data_dir, materialize=True, start=start, end=end)
     stats = book_ops.book_stats_with_meta(*inputs.args())
     return rankings.top_books(stats, book_ops.book_areas(*inputs.args()), k)
 
@@ -147,50 +157,38 @@ def top_providers(spark: SparkSession, data_dir: str, k: int = DEFAULT_RULES.top
     return rankings.top_providers(provider_stats(spark, data_dir), k)
 
 
-def reading_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def reading_report(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """The daily per-app reading report as one long table with a ``section`` column.
 
     Sections: ``band`` (audience bands with shares and position), ``book``
-    (top books per category) and ``provider`` (top providers with shares and
-    the 'other' row).  Columns not used by a section are null.
+    (top books per category with author, provider and areas) and ``provider``
+    (top providers with shares and the 'other' row).  Columns not used by a
+    section are null.  ``start`` and ``end`` restrict the report to a range of days.
     """
-    inputs = _Inputs(spark, data_dir, materialize=True)
-    stats = book_ops.book_stats_with_meta(*inputs.args())
-    areas = book_ops.book_areas(*inputs.args())
-    bands = rankings.audience_bands(stats.select("ds", "app_id", "category", "book_id", "readers", "chapter_reads"))
-    band_rows = rankings.band_shares(bands).join(
-        rankings.order_bands(bands).select("ds", "app_id", "category", "band", F.col("position").alias("rank")),
-        ["ds", "app_id", "category", "band"],
-    ).select(
-        F.lit("band").alias("section"), "ds", "app_id", "category", "rank",
-        F.col("band").cast("string").alias("item"), F.lit(None).cast("string").alias("name"),
-        "books", "readers", "chapter_reads", "book_share", "reader_share", "chapter_share",
-    )
-    book_rows = rankings.top_books(stats, areas).select(
-        F.lit("book").alias("section"), "ds", "app_id", "category", "rank",
-        F.col("book_id").alias("item"), "name",
-        F.lit(None).cast("bigint").alias("books"), "readers", "chapter_reads",
-        *[F.lit(None).cast("double").alias(c) for c in ("book_share", "reader_share", "chapter_share")],
-    )
-    provider_rows = book_ops.provider_stats(*inputs.args())
-    ranked = rankings.top_providers(provider_rows)
-    shares = rankings.provider_shares(provider_rows).select(
-        "ds", "app_id", "provider", "book_share", "reader_share", "chapter_share"
-    )
-    other_shares = ranked.where(F.col("is_other")).join(
-        provider_rows.groupBy("ds", "app_id").agg(*[F.sum(m).alias(f"total_{m}") for m in rankings.MEASURES]),
-        ["ds", "app_id"],
-    ).select(
-        "ds", "app_id", "rank", "provider", "is_other", *rankings.MEASURES,
-        *[
-            F.when(F.col(f"total_{m}") != 0, F.lit(100.0) * F.col(m) / F.col(f"total_{m}")).cast("double").alias(share)
-            for m, share in zip(rankings.MEASURES, ("book_share", "reader_share", "chapter_share"))
-        ],
-    )
-    named = ranked.where(~F.col("is_other")).join(shares, ["ds", "app_id", "provider"]).unionByName(other_shares)
-    provider_section = named.select(
-        F.lit("provider").alias("section"), "ds", "app_id", F.lit(None).cast("string").alias("category"), "rank",
-        F.coalesce(F.col("provider"), F.lit("other")).alias("item"), F.lit(None).cast("string").alias("name"),
-        "books", "readers", "chapter_reads", "book_share", "reader_share", "chapter_share",
-    )
-    return band_rows.unionByName(book_rows).unionByName(provider_section)
+    inputs = _Inputs(spark, data_dir, materialize=True, start=start, end=end)
+    stats = materialize_df(book_ops.book_stats_with_meta(*inputs.args()))
+    bands = rankings.audience_bands(stats)
+    positions = rankings.order_bands(bands).select("ds", "app_id", "category", "band", F.col("position").alias("rank"))
+    providers = rankings.top_providers(book_ops.provider_stats(*inputs.args()))
+    sections = {
+        "band": rankings.band_shares(bands)
+        .join(positions, ["ds", "app_id", "category", "band"])
+        .withColumn("item", F.col("band").cast("string")),
+        "book": rankings.top_books(stats, book_ops.book_areas(*inputs.args())).withColumnRenamed("book_id", "item"),
+        # The ranked rows and the 'other' row add up to all providers, so their shares are shares of all.
+        "provider": rankings.provider_shares(providers).withColumn("item", F.coalesce("provider", F.lit("other"))),
+    }
+    return long_table(sections, REPORT_SCHEMA)
+
+
+def long_table(sections: dict[str, DataFrame], schema: str) -> DataFrame:
+    """The rows of all sections with their name in ``section``; columns that a section lacks are null."""
+    columns = StructType.fromDDL(schema)
+    parts = [
+        rows.withColumn("section", F.lit(name)).select(*[
+            (F.col(c.name) if c.name == "section" or c.name in rows.columns else F.lit(None)).cast(c.dataType).alias(c.name)
+            for c in columns
+        ])
+        for name, rows in sections.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)

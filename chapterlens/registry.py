@@ -5,7 +5,7 @@ Each value is a function of ``(spark, data_dir)`` returning a DataFrame.
 
 from __future__ import annotations
 
-from chapterlens.plans import checks, daily, exchange, jobs, readers, report, trend, valuation
+from chapterlens.plans import checks, daily, exchange, jobs, nightly, readers, report, trend, valuation
 from chapterlens.streaming import queries as streaming
 
 QUERIES = {
@@ -90,6 +90,7 @@ QUERIES = {
     "provider_value_trend": valuation.provider_value_trend,
     "book_completion": daily.book_completion,
     "weekly_active_users": daily.weekly_active_users,
+    "nightly_report_job": nightly.nightly_report_job,
     "reading_sessions": readers.reading_sessions,
     "visit_conversion": readers.visit_conversion,
     "link_readers": readers.link_readers,

@@ -91,7 +91,7 @@ def stream_category_totals(
         return wide.select("ds", "app_id", F.col("grp").alias("category"), *AUDIENCE)
 
     sink = DistinctCountSink(root, finalize)
-    run_to_completion(first_occurrences(_audience_members(valid, "category"), state_retention), sink, f"{root}/_checkpoint")
+    run_to_completion(first_occurrences(_audience_members(valid, "category"), watermark_delay=state_retention), sink, f"{root}/_checkpoint")
     return spark.read.parquet(sink.result_path).select("ds", "app_id", "category", *AUDIENCE)
 
 
@@ -117,7 +117,7 @@ def stream_daily_active_users(
         )
 
     sink = DistinctCountSink(root, finalize)
-    run_to_completion(first_occurrences(_visit_members(spark, data_dir), state_retention), sink, f"{root}/_checkpoint")
+    run_to_completion(first_occurrences(_visit_members(spark, data_dir), watermark_delay=state_retention), sink, f"{root}/_checkpoint")
     return spark.read.parquet(sink.result_path).select("ds", "app_id", "dau")
 
 
@@ -137,9 +137,7 @@ def stream_daily_summary(
         F.col("category").isin(*weighted),
     )
     read_days = members(read_lines.withColumn("app_id", F.lit("")), None, {"read_day": F.lit("")})
-    stream = _audience_members(valid, None).unionByName(revenue).unionByName(read_days).unionByName(
-        _visit_members(spark, data_dir)
-    )
+    read_members = _audience_members(valid, None).unionByName(revenue).unionByName(read_days)
 
     def finalize(spark_, totals, days):
         grid = day_app_grid(totals.where(F.col("measure") == "read_day"), rules.summary_apps)
@@ -161,7 +159,7 @@ def stream_daily_summary(
         )
 
     sink = DistinctCountSink(root, finalize)
-    run_to_completion(first_occurrences(stream, state_retention), sink, f"{root}/_checkpoint")
+    run_to_completion(first_occurrences(read_members, _visit_members(spark, data_dir), watermark_delay=state_retention), sink, f"{root}/_checkpoint")
     return spark.read.parquet(sink.result_path).select(
         "ds", "app_id", "books", "readers", "chapter_reads", "dau", "revenue", "per_user"
     )

@@ -27,6 +27,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def in_days(log: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Lines of the days from ``start`` to ``end``, both included; a missing bound is open.
+
+    The bounds are literals on the day column, so the scan skips other days.
+    """
+    if start:
+        log = log.where(F.col("ds") >= F.lit(start).cast("date"))
+    if end:
+        log = log.where(F.col("ds") <= F.lit(end).cast("date"))
+    return log
+
+
 def last_day(table: DataFrame, column: str = "ds") -> str:
     """The latest date of a table as ``yyyy-MM-dd``; used when no day is given.
 
