@@ -114,7 +114,8 @@ def publish_days(spark: SparkSession, data_dir: str, days: Sequence[str] | None
         mark_complete(spark, out, pending)
     if not completed_days(spark, out):
         return spark.createDataFrame([], SUMMARY_SCHEMA)
-    return read_partitions(spark, f"{out}/daily_summary", SUMMARY_SCHEMA, days)
+    published = read_partitions(spark, f"{out}/daily_summary", SUMMARY_SCHEMA, days)
+    return published.select(*HEADLINE_COLUMNS, "revenue", "per_user")
 
 
 def book_value_job(
