@@ -24,11 +24,19 @@ READ_COLUMNS = ("ds", "book_id", "app_id", "reader_id", "chapter", "area", "cate
 def select_event_fields(
     read_log: DataFrame, keys: Iterable[str] = C.EVENT_KEYS, headers: Iterable[str] = ()
 ) -> DataFrame:
-    """``ds`` plus the named fields of every parseable raw line, as text.
+    """``ds`` plus the named fields of every parseable raw line, as text; see :func:`line_fields`."""
+    return line_fields(read_log, keys, headers).where(F.col("n_fields") >= C.READ_LOG_MIN_FIELDS).drop("n_fields")
+
+
+def line_fields(
+    read_log: DataFrame, keys: Iterable[str] = C.EVENT_KEYS, headers: Iterable[str] = (), keep: Iterable[str] = ()
+) -> DataFrame:
+    """``ds``, ``n_fields`` and the named fields of every raw line, short ones included, as text.
 
     A field is the parameter of that key if present, else the header of that
     name, else ''.  ``headers`` adds raw header fields by name (as
-    ``header_<name>``), for checks that need the header itself.
+    ``header_<name>``), for checks that need the header itself; ``keep`` names
+    columns of ``read_log`` to carry along.
 
     Each line is split once and its parameter bag turned into key and value
     arrays once.  The fields are produced by a one-row generator: filters that
@@ -36,14 +44,16 @@ def select_event_fields(
     evaluated on the produced values and are not pushed below the parser, where
     the optimizer would inline and re-run the parsing for every predicate.
     """
-    keys = [k.strip() for k in keys]
+    keys, keep = [k.strip() for k in keys], list(keep)
     fields = split_keep_empty(F.col("line"), C.FIELD_SEP)
     parsed = read_log.select(
         "ds",
+        *keep,
         F.size(fields).alias("n_fields"),
         fields.alias("f"),
     ).select(
         "ds",
+        *keep,
         "n_fields",
         "f",
         bag_keys(F.get(F.col("f"), C.PARAMS_POSITION)).alias("bag_keys"),
@@ -60,14 +70,11 @@ def select_event_fields(
     record = F.struct(
         F.col("ds").alias("ds"),
         F.col("n_fields").alias("n_fields"),
+        *[F.col(k).alias(k) for k in keep],
         *[field(k).alias(k) for k in keys],
         *[F.get(F.col("f"), C.READ_LOG_HEADERS.index(h)).alias(f"header_{h}") for h in headers],
     )
-    return (
-        parsed.select(F.inline(F.array(record)))
-        .where(F.col("n_fields") >= C.READ_LOG_MIN_FIELDS)
-        .drop("n_fields")
-    )
+    return parsed.select(F.inline(F.array(record)))
 
 
 def normalize_reads(fields: DataFrame, rules: Rules = DEFAULT_RULES, keep: Iterable[str] = ()) -> DataFrame:

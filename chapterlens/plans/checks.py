@@ -37,8 +37,7 @@ def read_log_validation(spark: SparkSession, data_dir: str, quarantine: str | No
     """Per-day defect counts of the raw read lines; rejected lines go to a quarantine table."""
     log = read_table(spark, data_dir, "read_log")
     write_partitions(audit.rejected_lines(log), quarantine or run_folder(spark, "quarantine"))
-    normalized = normalize_reads(select_event_fields(log), keep=["sort"])
-    return audit.read_log_validation(log, normalized)
+    return audit.read_log_validation(log)
 
 
 def catalog_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -133,14 +133,14 @@ def order_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.order_bands(audience_bands(spark, data_dir))
 
 
-def provider_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_stats(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Distinct books, readers and reader-chapter pairs per day, app and provider."""
-    return book_ops.provider_stats(*_Inputs(spark, data_dir).args())
+    return book_ops.provider_stats(*_Inputs(spark, data_dir, start=start, end=end).args())
 
 
-def provider_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def provider_shares(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Each provider's share of the day's audience."""
-    return rankings.provider_shares(provider_stats(spark, data_dir))
+    return rankings.provider_shares(provider_stats(spark, data_dir, start, end))
 
 
 def top_books(
@@ -152,9 +152,11 @@ def top_books(
     return rankings.top_books(stats, book_ops.book_areas(*inputs.args()), k)
 
 
-def top_providers(spark: SparkSession, data_dir: str, k: int = DEFAULT_RULES.top_providers) -> DataFrame:
+def top_providers(
+    spark: SparkSession, data_dir: str, k: int = DEFAULT_RULES.top_providers, start: str | None = None, end: str | None = None
+) -> DataFrame:
     """Top providers by readers per day and app plus an 'other' row."""
-    return rankings.top_providers(provider_stats(spark, data_dir), k)
+    return rankings.top_providers(provider_stats(spark, data_dir, start, end), k)
 
 
 def reading_report(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:

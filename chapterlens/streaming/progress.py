@@ -1,63 +1,38 @@
 """Each reader's place in every book, kept up to date from the read stream.
 
-A batch is reduced to one row per app, reader and book and stored as an update.
-Every few batches the updates are merged into a new version of the table; its
-number is recorded once it is complete, so a stopped merge is simply done again.
-Places are maxima: a batch that is replayed, repeated or late changes nothing
-that it should not.
+Places are maxima: a batch that is repeated or late changes nothing that it
+should not.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chapterlens.streaming.merged import MergedTable
+
 KEYS = ("app_id", "reader_id", "book_id")
 SCHEMA = """app_id string, reader_id string, book_id string,
     last struct<read_ms: bigint, chapter: int>, furthest_chapter int"""
 
 
-def places(rows: DataFrame, last: Column, furthest: Column) -> DataFrame:
+def latest_places(rows: DataFrame) -> DataFrame:
     """The latest read and the furthest chapter per app, reader and book."""
-    return rows.groupBy(*KEYS).agg(F.max(last).alias("last"), F.max(furthest).alias("furthest_chapter"))
+    return rows.groupBy(*KEYS).agg(F.max("last").alias("last"), F.max("furthest_chapter").alias("furthest_chapter"))
 
 
 class ProgressTable:
     """The progress table under a folder; also the sink of the stream that feeds it."""
 
     def __init__(self, spark: SparkSession, root: str, merge_every: int = 20):
-        self.spark = spark
-        self.root = root
-        self.merge_every = merge_every
+        self.table = MergedTable(spark, root, SCHEMA, latest_places, merge_every)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        update = places(batch, F.struct("read_ms", "chapter"), F.col("chapter"))
-        update.write.mode("overwrite").parquet(f"{self.root}/updates/batch_id={batch_id}")
-        if (batch_id + 1) % self.merge_every == 0:
-            self._stored(batch_id).write.mode("overwrite").parquet(f"{self.root}/versions/{batch_id}")
-            version = self.spark.createDataFrame([(batch_id,)], "version bigint")
-            version.coalesce(1).write.mode("append").parquet(f"{self.root}/complete")
-
-    def _last_version(self, before: int | None) -> int | None:
-        """The newest complete version, made before a given batch."""
-        try:
-            versions = self.spark.read.schema("version bigint").parquet(f"{self.root}/complete")
-        except AnalysisException:  # nothing was merged yet
-            return None
-        return versions.where(F.lit(True) if before is None else F.col("version") < before).agg(F.max("version")).first()[0]
-
-    def _stored(self, batch_id: int | None = None) -> DataFrame:
-        """The newest version with all later updates; for a merge, the one before the given batch."""
-        version = self._last_version(batch_id)
-        rows = self.spark.read.schema(f"{SCHEMA}, batch_id bigint").parquet(f"{self.root}/updates")
-        if version is not None:
-            merged = self.spark.read.schema(SCHEMA).parquet(f"{self.root}/versions/{version}")
-            rows = rows.where(F.col("batch_id") > version).drop("batch_id").unionByName(merged)
-        return places(rows, F.col("last"), F.col("furthest_chapter"))
+        places = batch.select(*KEYS, F.struct("read_ms", "chapter").alias("last"), F.col("chapter").alias("furthest_chapter"))
+        self.table.update(places, batch_id)
 
     def read(self) -> DataFrame:
         """One row per app, reader and book."""
-        return self._stored().select(
+        return self.table.read().select(
             *KEYS, F.col("last.read_ms").alias("last_read_ms"), F.col("last.chapter").alias("last_chapter"), "furthest_chapter"
         )

@@ -22,7 +22,7 @@ from chapterlens.functions.classify import category_weight, codes_with_component
 from chapterlens.operators.audience import day_app_grid
 from chapterlens.operators.reads import is_valid_read, reads_from_log, timed_valid_reads, with_billing, with_category
 from chapterlens.operators.revenue import per_user
-from chapterlens.operators.value import VALUE_TYPE, enrich_values
+from chapterlens.operators.value import VALUE_TYPE, billing_counts, book_value, enrich_values, total_values
 from chapterlens.sources import catalog as cat
 from chapterlens.sources.visits import ingest_visits, map_app_keys, valid_visits
 from chapterlens.streaming.incremental import (
@@ -33,6 +33,7 @@ from chapterlens.streaming.incremental import (
     read_table_stream,
     run_to_completion,
 )
+from chapterlens.streaming.merged import MergedTable
 from chapterlens.streaming.progress import ProgressTable
 from chapterlens.tables import last_day, read_table, table_path
 from chapterlens.workspace import run_folder
@@ -165,50 +166,14 @@ def stream_daily_summary(
     )
 
 
-class _ValueMergeSink:
-    """Adds each batch's billed read counts into a value table bucketed by book and app.
-
-    Counts of a batch go to a partition keyed by the batch id (overwritten on
-    replay); the value rows of every bucket the batch touched are then
-    recomputed from all counts of those buckets and replace those buckets.
-    """
-
-    def __init__(self, root: str, buckets: int):
-        self.root = root
-        self.buckets = buckets
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        bucket = F.pmod(F.xxhash64("book_id", "app_id"), F.lit(self.buckets)).cast("int")
-        counts = (
-            batch.groupBy("book_id", "app_id", "is_paid").agg(F.count("*").alias("events"))
-            .withColumn("bucket", bucket)
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        )
-        counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "bucket", "batch_id"
-        ).parquet(f"{self.root}/counts")
-        stored = spark.read.parquet(f"{self.root}/counts")
-        touched = [r[0] for r in stored.where(F.col("batch_id") == batch_id).select("bucket").distinct().collect()]
-        if not touched:
-            return
-        rate = F.when(F.col("is_paid"), F.lit(DEFAULT_RULES.paid_rate)).otherwise(F.lit(DEFAULT_RULES.free_rate))
-        values = (
-            stored.where(F.col("bucket").isin(touched))
-            .groupBy("bucket", "book_id", "app_id")
-            .agg(F.sum(F.col("events").cast("decimal(20,0)") * rate).cast(VALUE_TYPE).alias("value"))
-        )
-        (
-            values.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-            .parquet(f"{self.root}/values")
-        )
-
-
 def stream_book_value(
-    spark: SparkSession, data_dir: str, as_of: str | None = None, root: str | None = None, buckets: int = 16
+    spark: SparkSession, data_dir: str, as_of: str | None = None, root: str | None = None, merge_every: int = 20
 ) -> DataFrame:
     """Per-book value merged batch by batch from the read stream, with catalog metadata.
 
+    A batch stores the value that it adds, and every ``merge_every`` batches these
+    are merged into the table, so no batch goes through the earlier ones again.
+
     The window is every day the stream delivers; metadata comes from the
     newest snapshot on or before ``as_of`` (default: the log's last day).
     """
@@ -217,10 +182,14 @@ def stream_book_value(
     billed = with_billing(reads_from_log(_log_stream(spark, data_dir, "read_log"))).where(
         F.col("app_id").isin(*DEFAULT_RULES.value_apps)
     )
-    run_to_completion(billed.select("book_id", "app_id", "is_paid"), _ValueMergeSink(root, buckets), f"{root}/_checkpoint")
-    values = spark.read.parquet(f"{root}/values").select("book_id", "app_id", "value")
+    table = MergedTable(spark, root, f"book_id string, app_id string, value {VALUE_TYPE}", total_values, merge_every)
+    run_to_completion(
+        billed.select("book_id", "app_id", "is_paid"),
+        lambda batch, batch_id: table.update(book_value(billing_counts(batch)), batch_id),
+        f"{root}/_checkpoint",
+    )
     books = cat.latest_snapshot(read_table(spark, data_dir, "book_catalog"), read_table(spark, data_dir, "provider_names"), as_of)
-    return enrich_values(values, books)
+    return enrich_values(table.read(), books)
 
 
 def stream_reading_progress(spark: SparkSession, data_dir: str, root: str | None = None, merge_every: int = 20) -> DataFrame:
