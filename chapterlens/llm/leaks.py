@@ -1,11 +1,13 @@
 """Benchmark passages in documents, also with edits.
 
-Windows as long as a benchmark item are placed wherever a document has three
-words in a row in common with it, lined up at those words.  The CGK embedding,
+A document is lined up with a benchmark item wherever they have three words in a
+row in common, and the texts next to those words are compared, on the side where
+both go on for longer.  So any part of an item can show that it is there, also when
+its beginning is changed or the document begins inside it.  The CGK embedding,
 a random walk over the characters that advances or repeats a character by a
 random bit, turns the edit distance of two strings into a Hamming distance: after
-an edit, two walks soon fall in step again.  A window that agrees with its item on
-all sampled places of one of many samples is a candidate, and each is verified by
+an edit, two walks soon fall in step again.  Texts that agree on all sampled places
+of one of many samples make a candidate, and each is verified by
 the exact edit distance to the best matching stretch of the document.
 
 Case and the amount of white space do not count.  Items of fewer than five words
@@ -14,7 +16,7 @@ and null or empty texts match nothing; repeated items are reported under each id
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import batched, repeat
 
@@ -36,6 +38,8 @@ WALKS, STEPS, SAMPLES, PLACES = 4, 320, 16, 4
 #: Documents whose windows are embedded together.
 DOCS_AT_ONCE = 500
 ANCHOR = 3
+#: Within a longer run of common words, texts are compared again after so many words.
+STRIDE = 8
 
 
 def words_of(text: str) -> list[str]:
@@ -43,7 +47,7 @@ def words_of(text: str) -> list[str]:
     return text.lower().split()
 
 
-def embed(windows: list[bytes], advance: np.ndarray) -> np.ndarray:
+def embed(windows: Sequence[bytes], advance: np.ndarray) -> np.ndarray:
     """The characters that one random walk meets in each window, by step.
 
     ``advance`` has a bit for each step and character; past its end a window goes on with zeros.
@@ -80,7 +84,7 @@ def edit_distance(pattern: str, text: str) -> int:
 
 
 class PassageIndex:
-    """Items by their runs of three words, with the samples of their embeddings."""
+    """Items by their runs of three words."""
 
     def __init__(self, items: list[tuple[int, str]], max_edits: float = MAX_EDITS, seed: int = 7):
         self.items = [(item_id, words) for item_id, text in items if len(words := words_of(text)) >= MIN_WORDS]
@@ -95,43 +99,50 @@ class PassageIndex:
             ids = [self.word_ids.setdefault(word, len(self.word_ids)) for word in words]
             for i, run in enumerate(zip(*(ids[k:] for k in range(ANCHOR)))):
                 self.places.setdefault(run, []).append((number, i))
-        self.sampled = self.sample([" ".join(words) for _, words in self.items])
 
-    def sample(self, windows: list[str]) -> np.ndarray:
+    def sample(self, windows: Sequence[bytes]) -> np.ndarray:
         """Characters by window, sample and place."""
-        raw = [window.encode() for window in windows]
-        return np.concatenate([embed(raw, walk)[places] for walk, places in zip(self.walks, self.samples)]).transpose(2, 0, 1)
+        return np.concatenate([embed(windows, walk)[places] for walk, places in zip(self.walks, self.samples)]).transpose(2, 0, 1)
 
-    def windows(self, words: list[str]) -> set[tuple[int, int]]:
-        """Number of an item and first word of a window, wherever a document shares a run of words."""
+    def meetings(self, words: list[str]) -> list[tuple[int, int, int]]:
+        """Number of an item and the places of a common run of words in the document and in the item."""
         ids = np.fromiter(map(self.word_ids.get, words, repeat(-1)), np.int64, len(words))
         known = ids >= 0
         runs = np.flatnonzero(known[:-2] & known[1:-1] & known[2:]) if len(words) >= ANCHOR else ()
-        return {
-            (number, max(0, int(i) - before))
-            for i in runs for number, before in self.places.get(tuple(ids[i : i + ANCHOR].tolist()), ())
+        found = {
+            (number, int(i), at) for i in runs for number, at in self.places.get(tuple(ids[i : i + ANCHOR].tolist()), ())
         }
+        return sorted((number, i, at) for number, i, at in found if at % STRIDE == 0 or (number, i - 1, at - 1) not in found)
+
+    def beside(self, words: list[str], number: int, i: int, at: int) -> tuple[bytes, bytes]:
+        """The texts of a document and an item after their common run, or before it and backwards if that is longer."""
+        item = self.items[number][1]
+        before, after = min(i, at), min(len(words) - i, len(item) - at) - ANCHOR
+        if after >= before:
+            i, at = i + ANCHOR, at + ANCHOR
+            return " ".join(words[i : i + after]).encode(), " ".join(item[at : at + after]).encode()
+        return " ".join(words[i - before : i]).encode()[::-1], " ".join(item[at - before : at]).encode()[::-1]
 
     def find(self, texts: Iterable[str]) -> Iterator[dict[int, int]]:
         """For each text, the edits by the number of each item that it holds."""
         for some in batched(texts, DOCS_AT_ONCE):
             split = list(map(words_of, some))
             found: list[dict[int, int]] = [{} for _ in split]
-            windows = ((doc, number, start) for doc, words in enumerate(split) for number, start in sorted(self.windows(words)))
-            for block in batched(windows, 5000):
-                sampled = self.sample([" ".join(split[doc][start : start + len(self.items[i][1])]) for doc, i, start in block])
-                agree = (sampled == self.sampled[[i for _, i, _ in block]]).all(axis=2).any(axis=1)
-                for k in np.flatnonzero(agree):
-                    self.verify(split[block[k][0]], *block[k][1:], found[block[k][0]])
+            meetings = ((doc, *meeting) for doc, words in enumerate(split) for meeting in self.meetings(words))
+            for block in batched(meetings, 5000):
+                here, there = zip(*(self.beside(split[doc], *meeting) for doc, *meeting in block))
+                agree = (self.sample(here) == self.sample(there)).all(axis=2).any(axis=1)
+                for doc, number, start in sorted({(block[k][0], block[k][1], block[k][2] - block[k][3]) for k in np.flatnonzero(agree)}):
+                    self.verify(split[doc], number, start, found[doc])
             yield from found
 
     def verify(self, words: list[str], number: int, start: int, found: dict[int, int]) -> None:
-        """Note the edits between an item and the words around a window if they are few enough."""
+        """Note the edits if they are few enough; the item would begin at word ``start``, which may lie before the document."""
         item = self.items[number][1]
         if found.get(number) == 0:
             return
         pattern, slack = " ".join(item), 2 + len(item) // 4
-        edits = edit_distance(pattern, " ".join(words[max(0, start - slack) : start + len(item) + slack]))
+        edits = edit_distance(pattern, " ".join(words[max(0, start - slack) : max(0, start + len(item) + slack)]))
         if edits <= self.max_edits * len(pattern):
             found[number] = min(edits, found.get(number, edits))
 
