@@ -1,8 +1,8 @@
 """Benchmark passages in documents, also with edits.
 
-A document is lined up with a benchmark item wherever they have three words in a
-row in common, and the texts next to those words are compared, on the side where
-both go on for longer.  So any part of an item can show that it is there, also when
+A document is lined up with a benchmark item wherever they have ten characters in
+a row in common, and the texts next to those are compared, on the side where both
+go on for longer.  So any part of an item can show that it is there, also when
 its beginning is changed or the document begins inside it.  The CGK embedding,
 a random walk over the characters that advances or repeats a character by a
 random bit, turns the edit distance of two strings into a Hamming distance: after
@@ -10,7 +10,7 @@ an edit, two walks soon fall in step again.  Texts that agree on all sampled pla
 of one of many samples make a candidate, and each is verified by
 the exact edit distance to the best matching stretch of the document.
 
-Case and the amount of white space do not count.  Items of fewer than five words
+Case and the amount of white space do not count.  Items of fewer than 20 characters
 and null or empty texts match nothing; repeated items are reported under each id.
 """
 
@@ -18,42 +18,62 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import batched, repeat
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chapterlens.llm.hashing import BASE, mix
 from chapterlens.llm.texts import whole_texts
 
-MIN_WORDS = 5
+MIN_CHARS = 20
 #: Edits allowed for each character of an item.
 MAX_EDITS = 0.2
 #: Items searched for in one pass over the documents; more take further passes.
 ITEMS_A_PASS = 10_000
 #: Random walks, steps of each, samples of each walk and places in a sample.
-#: With half of the places equal, 98 of 100 windows agree on one of 64 samples of 4 places.
-WALKS, STEPS, SAMPLES, PLACES = 4, 320, 16, 4
+#: With 0.4 of the places equal, 96 of 100 windows agree on one of 128 samples of 4 places.
+WALKS, STEPS, SAMPLES, PLACES = 4, 320, 32, 4
 #: Documents whose windows are embedded together.
 DOCS_AT_ONCE = 500
-ANCHOR = 3
-#: Within a longer run of common words, texts are compared again after so many words.
-STRIDE = 8
-
-
-def words_of(text: str) -> list[str]:
-    """Words in lower case."""
-    return text.lower().split()
+ANCHOR = 10
+#: The same for Chinese, Japanese and Korean, whose characters begin at this code point.
+DENSE_ANCHOR, DENSE_FROM = 4, 0x2E80
+#: Within a longer common run, texts are compared again after so many characters.
+STRIDE = 48
+#: Bits of a hash by which most runs are told to be in no item.
+BITS = 22
+
+
+def plain(text: str) -> str:
+    """The text in lower case with single spaces."""
+    return " ".join(text.lower().split())
+
+
+def run_hashes(text: str) -> np.ndarray:
+    """A hash for each run of ``ANCHOR`` characters, or of ``DENSE_ANCHOR`` where a character is a syllable or word."""
+    chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    count = max(0, len(chars) - ANCHOR + 1)
+    total = np.zeros(count, np.uint64)
+    for i in range(ANCHOR):
+        total = (total + chars[i : i + count]) * np.uint64(BASE)
+        if i == DENSE_ANCHOR - 1:
+            short = total
+    dense = chars >= DENSE_FROM
+    if dense.any():
+        total = np.where(np.all([dense[i : i + count] for i in range(DENSE_ANCHOR)], axis=0), short, total)
+    return mix(total)
 
 
 def embed(windows: Sequence[bytes], advance: np.ndarray) -> np.ndarray:
     """The characters that one random walk meets in each window, by step.
 
-    ``advance`` has a bit for each step and character; past its end a window goes on with zeros.
+    ``advance`` has a bit for each step and character; past its end a window begins again, so that every step tells texts apart.
     """
     width = len(advance) + 1
-    chars = np.frombuffer(b"".join(window[:width].ljust(width, b"\0") for window in windows), np.uint8)
+    chars = np.frombuffer(b"".join(((window or b"\0") * (width // max(1, len(window)) + 1))[:width] for window in windows), np.uint8)
     at = np.arange(len(windows)) * width
     met = np.empty((len(advance), len(windows)), np.uint8)
     for step, bits in enumerate(advance):
@@ -84,51 +104,59 @@ def edit_distance(pattern: str, text: str) -> int:
 
 
 class PassageIndex:
-    """Items by their runs of three words."""
+    """Items by their runs of characters."""
 
     def __init__(self, items: list[tuple[int, str]], max_edits: float = MAX_EDITS, seed: int = 7):
-        self.items = [(item_id, words) for item_id, text in items if len(words := words_of(text)) >= MIN_WORDS]
+        self.items = [(item_id, short) for item_id, text in items if len(short := plain(text)) >= MIN_CHARS]
         self.max_edits = max_edits
         random = np.random.default_rng(seed)
         self.walks = random.integers(0, 2, (WALKS, STEPS, 256), np.int64)
         self.samples = random.integers(0, STEPS, (WALKS, SAMPLES, PLACES))
-        self.word_ids: dict[str, int] = {}
-        #: For each run, the items that have it and the number of words before it there.
-        self.places: dict[tuple[int, ...], list[tuple[int, int]]] = {}
-        for number, (_, words) in enumerate(self.items):
-            ids = [self.word_ids.setdefault(word, len(self.word_ids)) for word in words]
-            for i, run in enumerate(zip(*(ids[k:] for k in range(ANCHOR)))):
-                self.places.setdefault(run, []).append((number, i))
+        hashes = [run_hashes(item) for _, item in self.items]
+        runs = np.concatenate([np.zeros(0, np.uint64), *hashes])
+        order = np.argsort(runs, kind="stable")
+        #: Hashes of all runs in order, and the item and place of each.
+        self.runs = runs[order]
+        self.numbers = np.repeat(np.arange(len(hashes)), list(map(len, hashes)))[order]
+        self.places = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(x)) for x in hashes)])[order]
+        self.known = np.zeros(1 << BITS, bool)
+        self.known[runs >> np.uint64(64 - BITS)] = True
 
     def sample(self, windows: Sequence[bytes]) -> np.ndarray:
         """Characters by window, sample and place."""
         return np.concatenate([embed(windows, walk)[places] for walk, places in zip(self.walks, self.samples)]).transpose(2, 0, 1)
 
-    def meetings(self, words: list[str]) -> list[tuple[int, int, int]]:
-        """Number of an item and the places of a common run of words in the document and in the item."""
-        ids = np.fromiter(map(self.word_ids.get, words, repeat(-1)), np.int64, len(words))
-        known = ids >= 0
-        runs = np.flatnonzero(known[:-2] & known[1:-1] & known[2:]) if len(words) >= ANCHOR else ()
-        found = {
-            (number, int(i), at) for i in runs for number, at in self.places.get(tuple(ids[i : i + ANCHOR].tolist()), ())
-        }
-        return sorted((number, i, at) for number, i, at in found if at % STRIDE == 0 or (number, i - 1, at - 1) not in found)
-
-    def beside(self, words: list[str], number: int, i: int, at: int) -> tuple[bytes, bytes]:
-        """The texts of a document and an item after their common run, or before it and backwards if that is longer."""
+    def meetings(self, text: str) -> Iterator[tuple[int, int, int]]:
+        """Number of an item and the places of a common run in the text and in the item."""
+        hashes = run_hashes(text)
+        here = np.flatnonzero(self.known[hashes >> np.uint64(64 - BITS)])
+        first, last = (np.searchsorted(self.runs, hashes[here], side) for side in ("left", "right"))
+        counts = last - first
+        here = np.repeat(here, counts)
+        rows = np.arange(len(here)) + np.repeat(first - (counts.cumsum() - counts), counts)
+        numbers, places = self.numbers[rows], self.places[rows]
+        order = np.lexsort((here, here - places, numbers))
+        numbers, here, places = numbers[order], here[order], places[order]
+        begins = np.ones(len(here), bool)
+        begins[1:] = (np.diff(numbers) != 0) | (np.diff(here) != 1) | (np.diff(places) != 1)
+        begins |= places % STRIDE == 0
+        return zip(numbers[begins].tolist(), here[begins].tolist(), places[begins].tolist())
+
+    def beside(self, text: str, number: int, i: int, at: int) -> tuple[bytes, bytes]:
+        """What follows a common run in a text and an item, or what is before it, backwards, if that is longer."""
         item = self.items[number][1]
-        before, after = min(i, at), min(len(words) - i, len(item) - at) - ANCHOR
+        before, after = min(i, at, STEPS), min(len(text) - i - ANCHOR, len(item) - at - ANCHOR, STEPS)
         if after >= before:
             i, at = i + ANCHOR, at + ANCHOR
-            return " ".join(words[i : i + after]).encode(), " ".join(item[at : at + after]).encode()
-        return " ".join(words[i - before : i]).encode()[::-1], " ".join(item[at - before : at]).encode()[::-1]
+            return text[i : i + after].encode(), item[at : at + after].encode()
+        return text[i - before : i][::-1].encode(), item[at - before : at][::-1].encode()
 
     def find(self, texts: Iterable[str]) -> Iterator[dict[int, int]]:
         """For each text, the edits by the number of each item that it holds."""
         for some in batched(texts, DOCS_AT_ONCE):
-            split = list(map(words_of, some))
+            split = list(map(plain, some))
             found: list[dict[int, int]] = [{} for _ in split]
-            meetings = ((doc, *meeting) for doc, words in enumerate(split) for meeting in self.meetings(words))
+            meetings = ((doc, *meeting) for doc, text in enumerate(split) for meeting in self.meetings(text))
             for block in batched(meetings, 5000):
                 here, there = zip(*(self.beside(split[doc], *meeting) for doc, *meeting in block))
                 agree = (self.sample(here) == self.sample(there)).all(axis=2).any(axis=1)
@@ -136,14 +164,14 @@ class PassageIndex:
                     self.verify(split[doc], number, start, found[doc])
             yield from found
 
-    def verify(self, words: list[str], number: int, start: int, found: dict[int, int]) -> None:
-        """Note the edits if they are few enough; the item would begin at word ``start``, which may lie before the document."""
+    def verify(self, text: str, number: int, start: int, found: dict[int, int]) -> None:
+        """Note the edits if they are few enough; the item would begin at ``start``, which may lie before the text."""
         item = self.items[number][1]
         if found.get(number) == 0:
             return
-        pattern, slack = " ".join(item), 2 + len(item) // 4
-        edits = edit_distance(pattern, " ".join(words[max(0, start - slack) : max(0, start + len(item) + slack)]))
-        if edits <= self.max_edits * len(pattern):
+        slack = 1 + int(self.max_edits * len(item))
+        edits = edit_distance(item, text[max(0, start - slack) : max(0, start + len(item) + slack)])
+        if edits <= self.max_edits * len(item):
             found[number] = min(edits, found.get(number, edits))
 
 
