@@ -5,12 +5,14 @@ Every function reads whole tables and returns one lazy DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chapterlens.llm import near_duplicates as duplicates
 from chapterlens.llm import token_matrices as matrices
-from chapterlens.llm import leaks, licences, packing, page_text, pii, quality, repeats, token_counts
+from chapterlens.llm import languages, leaks, licences, packing, page_text, pii, quality, repeats, resampling, token_counts, vector_codes
 from chapterlens.llm.texts import tokenizer_file
 from chapterlens.tables import read_table
 
@@ -72,3 +74,26 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without stretches of 100 bytes or more that stand earlier."""
     cleaned = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from four fifths of them; the others are marked as held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    predicted = languages.predict_languages(docs, languages.learn_languages(docs.filter(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words resemble those of the benchmark; all have their scores."""
+    return resampling.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding in eight codes of one byte, with its error, the error of all with its label, and a digest of the codebooks."""
+    codes, codebooks = vector_codes.compress_vectors(read_table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(str(x) for book in codebooks for x in book.ravel()).encode()).hexdigest()
+    labels = codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
