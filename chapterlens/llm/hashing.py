@@ -36,13 +36,17 @@ def stretch_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
+def word_borders(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends."""
+    letter = np.zeros(len(text) + 2, bool)
+    np.logical_not(SPACE[np.frombuffer(text, np.uint8)], out=letter[1:-1])
+    borders = np.flatnonzero(letter[1:] != letter[:-1])
+    return borders[::2], borders[1::2]
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     """A hash of each word."""
-    raw = np.frombuffer(text, np.uint8)
-    letter = np.zeros(len(raw) + 2, bool)
-    np.logical_not(SPACE[raw], out=letter[1:-1])
-    borders = np.flatnonzero(letter[1:] != letter[:-1])
-    return stretch_hashes(raw, borders[::2], borders[1::2])
+    return stretch_hashes(np.frombuffer(text, np.uint8), *word_borders(text))
 
 
 def shingle_hashes(text: bytes, size: int = 5) -> np.ndarray:
