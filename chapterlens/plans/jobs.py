@@ -2,7 +2,9 @@
 
 Each job writes under an output folder (a new run folder under the session's
 shared checkpoint folder by default).  Passing the same folder again resumes:
-days already marked complete are skipped and their stored rows returned.
+days already marked complete are skipped and their stored rows returned.  A day is
+marked complete only once all the logs that its rows come from have arrived; until
+then each run computes it again.
 """
 
 from __future__ import annotations
@@ -19,9 +21,9 @@ from chapterlens.operators import value as value_ops
 from chapterlens.operators.reads import reads_from_log, valid_reads, with_billing, with_category
 from chapterlens.sources import catalog as cat
 from chapterlens.sources import visits as visit_source
-from chapterlens.sources.days import scan_days
+from chapterlens.sources.days import missing_days, scan_days
 from chapterlens.sources.publish import completed_days, mark_complete, read_partitions, write_partitions
-from chapterlens.tables import last_day, read_table
+from chapterlens.tables import last_day, on_days, read_table
 from chapterlens.workspace import materialize, run_folder
 
 HEADLINE_COLUMNS = ("ds", "app_id", "books", "readers", "chapter_reads", "dau")
@@ -33,15 +35,19 @@ VALUE_SCHEMA = f"ds date, book_id string, app_id string, value {value_ops.VALUE_
 
 def day_active_users(spark: SparkSession, data_dir: str, days: list[str]) -> DataFrame:
     """Active users of the listed days; only their visit lines are read."""
-    log = read_table(spark, data_dir, "visit_log").where(F.col("ds").isin([F.lit(d).cast("date") for d in days]))
+    log = on_days(read_table(spark, data_dir, "visit_log"), days)
     mapped = visit_source.map_app_keys(visit_source.ingest_visits(log), read_table(spark, data_dir, "app_keys"))
     return audience.daily_active_users(visit_source.valid_visits(mapped), log)
 
 
-def _days_with_lines(read_log: DataFrame, days: Sequence[str]) -> list[str]:
-    """The days whose log has arrived; others must stay open for a later run."""
-    found = read_log.where(F.col("ds").isin([F.lit(d).cast("date") for d in days])).select("ds").distinct()
-    return sorted(row["ds"].isoformat() for row in found.collect())
+def days_with_lines(log: DataFrame, days: Sequence[str]) -> set[str]:
+    """Those of the days for which the log has any line."""
+    return {row["ds"].isoformat() for row in on_days(log, days).select("ds").distinct().collect()}
+
+
+def arrived_days(spark: SparkSession, data_dir: str, days: Sequence[str]) -> set[str]:
+    """Those of the days for which both the read log and the visit log have arrived."""
+    return set.intersection(*(days_with_lines(read_table(spark, data_dir, log), days) for log in ("read_log", "visit_log")))
 
 
 def _headline(totals: DataFrame, dau: DataFrame, days: DataFrame) -> DataFrame:
@@ -84,7 +90,7 @@ def daily_read_job(spark: SparkSession, data_dir: str, day: str | None = None, o
             book_ops.book_read_sets(reads, snapshots, books), book_ops.book_areas(reads, snapshots, books)
         )
         write_partitions(detail, f"{out}/book_detail")
-        mark_complete(spark, out, _days_with_lines(read_log, [day]))
+        mark_complete(spark, out, arrived_days(spark, data_dir, [day]))
     totals = read_partitions(spark, f"{out}/app_totals", TOTALS_SCHEMA, [day])
     dau = read_partitions(spark, f"{out}/daily_active_users", USERS_SCHEMA, [day])
     days = spark.range(1).select(F.lit(day).cast("date").alias("ds"))
@@ -96,23 +102,23 @@ def publish_days(spark: SparkSession, data_dir: str, days: Sequence[str] | None
 
     All pending days are computed in one job and written with dynamic
     partition overwrite (only their partitions change), then marked complete.  A
-    day without any log line stays pending, so a later run publishes it.
+    day without read lines has no rows yet.  One whose visits are still to come has
+    them, but stays pending, so a later run replaces them.
     """
     read_log = read_table(spark, data_dir, "read_log")
     out = out or run_folder(spark, "published")
     if days is None:
         days = [r[0].isoformat() for r in read_log.select("ds").distinct().collect()]
     days = sorted(set(days))
-    pending = _days_with_lines(read_log, sorted(set(days) - completed_days(spark, out)))
+    pending = sorted(days_with_lines(read_log, sorted(set(days) - completed_days(spark, out))))
     if pending:
-        day_dates = [F.lit(d).cast("date") for d in pending]
-        lines = read_log.where(F.col("ds").isin(day_dates))
+        lines = on_days(read_log, pending)
         valid = valid_reads(with_category(reads_from_log(lines)))
         totals = audience.totals_with_revenue(valid)
         rows = summary.daily_summary(totals, None, day_active_users(spark, data_dir, pending), lines)
         write_partitions(rows, f"{out}/daily_summary")
-        mark_complete(spark, out, pending)
-    if not completed_days(spark, out):
+        mark_complete(spark, out, arrived_days(spark, data_dir, pending))
+    elif not completed_days(spark, out):
         return spark.createDataFrame([], SUMMARY_SCHEMA)
     published = read_partitions(spark, f"{out}/daily_summary", SUMMARY_SCHEMA, days)
     return published.select(*HEADLINE_COLUMNS, "revenue", "per_user")
@@ -129,7 +135,8 @@ def book_value_job(
     """Trailing-window book value with catalog metadata, written per end day.
 
     Fails when a window day has no log line unless ``allow_missing``.  An end
-    day already written is not recomputed; windows of different lengths are kept apart.
+    day whose whole window had lines is not recomputed; windows of different
+    lengths are kept apart.
     """
     read_log = read_table(spark, data_dir, "read_log")
     end = end or last_day(read_log)
@@ -139,7 +146,8 @@ def book_value_job(
         books = cat.latest_snapshot(read_table(spark, data_dir, "book_catalog"), read_table(spark, data_dir, "provider_names"), end)
         values = value_ops.enrich_values(value_ops.book_value(value_ops.billing_counts(billed)), books)
         write_partitions(values.withColumn("ds", F.lit(end).cast("date")), f"{out}/book_value")
-        mark_complete(spark, out, [end])
+        if not missing_days(read_log, end, days):
+            mark_complete(spark, out, [end])
     return read_partitions(spark, f"{out}/book_value", VALUE_SCHEMA, [end]).select(
         "book_id", "app_id", "value", "name", "author", "provider"
     )

@@ -171,8 +171,8 @@ def stream_book_value(
 ) -> DataFrame:
     """Per-book value merged batch by batch from the read stream, with catalog metadata.
 
-    A batch stores the value that it adds, and every ``merge_every`` batches these
-    are merged into the table, so no batch goes through the earlier ones again.
+    A batch stores the value that it adds, and every ``merge_every`` of these are
+    merged into one, so a value is seldom written again, however long the stream runs.
 
     The window is every day the stream delivers; metadata comes from the
     newest snapshot on or before ``as_of`` (default: the log's last day).

@@ -8,6 +8,7 @@ A data folder holds one Parquet dataset per table: ``read_log``,
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,11 @@ def in_days(log: DataFrame, start: str | None = None, end: str | None = None) ->
     return log
 
 
+def on_days(log: DataFrame, days: Iterable[str]) -> DataFrame:
+    """Lines of the listed days; the scan skips all others."""
+    return log.where(F.col("ds").isin([F.lit(day).cast("date") for day in days]))
+
+
 def last_day(table: DataFrame, column: str = "ds") -> str:
     """The latest date of a table as ``yyyy-MM-dd``; used when no day is given.
 

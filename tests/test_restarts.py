@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chapterlens.operators.audit import late_reads
-from chapterlens.plans import checks, daily, exchange, jobs, valuation
+from chapterlens.plans import checks, daily, exchange, jobs, trend, valuation
 from chapterlens.sources.days import MissingDaysError
 from chapterlens.sources.exchange import parse_book_detail
 from chapterlens.sources.history_store import HistoryStore
@@ -42,6 +42,48 @@ def test_a_day_is_published_once_its_log_has_arrived(spark, one_day, next_day, t
     assert sorted(published.collect()) == sorted(expected.collect()) != []
 
 
+@pytest.fixture()
+def late_visits(spark, one_day, tmp_path):
+    """The folder of one day before its visits arrive."""
+    for name in TABLES:
+        table = spark.read.parquet(f"{one_day}/{name}.parquet")
+        (table.limit(0) if name == "visit_log" else table).write.parquet(str(tmp_path / "early" / f"{name}.parquet"))
+    return str(tmp_path / "early")
+
+
+@pytest.mark.parametrize("job", [lambda *args: jobs.publish_days(args[0], args[1], ["2024-01-30"], args[2]), lambda *args: jobs.daily_read_job(*args[:2], out=args[2])])
+def test_a_day_stays_open_until_its_visits_arrive(spark, one_day, late_visits, tmp_path, job):
+    out = str(tmp_path / "out")
+    early = job(spark, late_visits, out).collect()
+    rows = job(spark, one_day, out)
+    expected = daily.daily_summary(spark, one_day).select(rows.columns)
+    assert {row.dau for row in early if row.app_id == "10001"} == {0}
+    assert sorted(rows.collect()) == sorted(expected.collect()) != sorted(early)
+    assert sorted(job(spark, late_visits, out).collect()) == sorted(expected.collect())
+
+
+def test_a_window_with_a_gap_is_computed_again(spark, one_day, next_day, tmp_path):
+    both = str(tmp_path / "both")
+    for name in TABLES:
+        tables = [spark.read.parquet(f"{folder}/{name}.parquet") for folder in (one_day, next_day)]
+        (tables[0].union(tables[1]) if name == "read_log" else tables[0]).write.parquet(f"{both}/{name}.parquet")
+    out, window = str(tmp_path / "value"), {"end": "2024-01-31", "days": 2}
+    with_gap = jobs.book_value_job(spark, next_day, **window, allow_missing=True, out=out).collect()
+    whole = sorted(jobs.book_value_job(spark, both, **window, out=out).collect())
+    assert whole == sorted(jobs.book_value_job(spark, both, **window).collect()) != sorted(with_gap)
+
+
+def test_only_days_without_stored_metrics_are_read(spark, sf0001):
+    stored = trend.append_metrics(spark, sf0001)
+    assert trend.missing_metric_rows(spark, sf0001, stored).isEmpty()
+    gap = stored.filter("time_stamp != 20250320")
+    missing = trend.missing_metric_rows(spark, sf0001, gap)
+    assert {(row.id, str(row.value)) for row in missing.collect()} == {(row.id, row.value) for row in stored.filter("time_stamp = 20250320").collect()}
+    plan = missing._jdf.queryExecution().sparkPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "line#" in line]
+    assert scans and all("2025-03-20" in line for line in scans)
+
+
 def test_a_day_without_reads_or_visits_has_headline_rows(spark, one_day, tmp_path):
     rows = jobs.daily_read_job(spark, one_day, "2024-02-05", str(tmp_path / "daily")).collect()
     assert sorted((r.app_id, r.books, r.readers, r.chapter_reads, r.dau) for r in rows) == [
