@@ -148,15 +148,15 @@ def valid_classified_reads(read_log: DataFrame, rules: Rules = DEFAULT_RULES) ->
     return valid_reads(classify_reads(reads_from_log(read_log, rules), rules))
 
 
-def timed_valid_reads(read_log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Valid reads with ``read_ms``, the client time in epoch milliseconds.
+def timed_valid_reads(read_log: DataFrame, rules: Rules = DEFAULT_RULES, keep: Iterable[str] = ()) -> DataFrame:
+    """Valid reads with ``read_ms``, the client time in epoch milliseconds, and other columns named in ``keep``.
 
     Reads whose time header is not a number of ASCII digits that fits 64 bits are left out.
     """
-    reads = normalize_reads(select_event_fields(read_log, headers=("time",)), rules, keep=("header_time",))
+    reads = with_category(normalize_reads(select_event_fields(read_log, headers=("time",)), rules, keep=("header_time",)), rules)
     time = F.col("header_time")
     return (
         reads.where(is_valid_read() & time.rlike(r"^[0-9]+\z"))
-        .select("ds", "app_id", "reader_id", "book_id", "chapter", time.try_cast("bigint").alias("read_ms"))
+        .select("ds", "app_id", "reader_id", "book_id", "chapter", time.try_cast("bigint").alias("read_ms"), *keep)
         .where(F.col("read_ms").isNotNull())
     )

@@ -91,9 +91,9 @@ def catalog_by_app(spark: SparkSession, data_dir: str, as_of: str | None = None,
     )
 
 
-def enrich_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_reads(spark: SparkSession, data_dir: str, start: str | None = None, end: str | None = None) -> DataFrame:
     """Valid reads of the reading apps with the day's catalog metadata."""
-    inputs = _Inputs(spark, data_dir)
+    inputs = _Inputs(spark, data_dir, start=start, end=end)
     return book_ops.enrich_reads(inputs.valid_rows, inputs.snapshots, inputs.books)
 
 

@@ -5,7 +5,7 @@ Each value is a function of ``(spark, data_dir)`` returning a DataFrame.
 
 from __future__ import annotations
 
-from chapterlens.plans import checks, daily, exchange, jobs, nightly, readers, report, trend, valuation
+from chapterlens.plans import checks, daily, exchange, insights, jobs, nightly, readers, report, trend, valuation
 from chapterlens.streaming import queries as streaming
 
 QUERIES = {
@@ -96,4 +96,9 @@ QUERIES = {
     "link_readers": readers.link_readers,
     "catalog_history": readers.catalog_history,
     "stream_reading_progress": streaming.stream_reading_progress,
+    "also_read_books": insights.also_read_books,
+    "period_readers": insights.period_readers,
+    "log_day_alerts": insights.log_day_alerts,
+    "paid_after_free": insights.paid_after_free,
+    "audience_cube": insights.audience_cube,
 }
