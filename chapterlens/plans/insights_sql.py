@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from chapterlens.plans.daily_sql import CLASSIFIED_READS_SQL, EVENT_FIELDS_SQL, VALID_READS_SQL
+from chapterlens.plans.readers_sql import READING_PROGRESS_SQL, TIMED_VALID_READS_SQL
 from chapterlens.plans.report_sql import ENRICHED_READS_SQL, LATEST_SNAPSHOT_SQL
 
 ALSO_READ_BOOKS_SQL = f"""
@@ -70,3 +71,49 @@ SELECT app_id, category, provider, area, count(DISTINCT book_id) AS books, count
        count(DISTINCT (book_id, reader_id, chapter)) AS chapter_reads
 FROM ({ENRICHED_READS_SQL}) GROUP BY CUBE (app_id, category, provider, area)
 """
+
+READER_RECOMMENDATIONS_SQL = f"""
+WITH pairs AS (SELECT DISTINCT app_id, reader_id, book_id FROM ({VALID_READS_SQL}) WHERE app_id IN ('10001', '20001')),
+offers AS (SELECT p.app_id, p.reader_id, r.other_book_id AS book_id, r.other_name AS name, r.other_author AS author,
+                  round(sum(similarity), 9) AS score, first(p.book_id ORDER BY similarity DESC, p.book_id) AS because_of
+           FROM pairs p JOIN ({ALSO_READ_BOOKS_SQL}) r ON r.app_id = p.app_id AND r.book_id = p.book_id
+           WHERE (p.app_id, p.reader_id, r.other_book_id) NOT IN (SELECT (app_id, reader_id, book_id) FROM pairs) GROUP BY ALL)
+SELECT app_id, reader_id, rank, book_id, name, author, score, because_of
+FROM (SELECT *, row_number() OVER (PARTITION BY app_id, reader_id ORDER BY score DESC, book_id) AS rank FROM offers) WHERE rank <= 10
+"""
+
+# Exact counts; sketches give the same ones for up to 65,536 readers of a provider.
+AUDIENCE_OVERLAP_SQL = f"""
+WITH pairs AS (SELECT DISTINCT app_id, provider, reader_id FROM ({ENRICHED_READS_SQL})),
+sizes AS (SELECT app_id, provider, count(*) AS readers FROM pairs GROUP BY ALL),
+shared AS (SELECT a.app_id, a.provider, b.provider AS other_provider, count(*) AS n
+           FROM pairs a JOIN pairs b ON a.app_id = b.app_id AND a.reader_id = b.reader_id AND a.provider < b.provider GROUP BY ALL)
+SELECT a.app_id, a.provider, b.provider AS other_provider, a.readers, b.readers AS other_readers, coalesce(n, 0) AS shared_readers
+FROM sizes a JOIN sizes b ON a.app_id = b.app_id AND a.provider < b.provider
+LEFT JOIN shared s ON s.app_id = a.app_id AND s.provider = a.provider AND s.other_provider = b.provider
+"""
+
+CHAPTER_SURVIVAL_SQL = f"""
+WITH places AS (SELECT *, last_read_ms < epoch_ms((SELECT max(ds) FROM read_log)::TIMESTAMP - INTERVAL 7 DAY) AS stopped
+                FROM ({READING_PROGRESS_SQL}) WHERE furthest_chapter >= 1),
+stops AS (SELECT app_id, book_id, furthest_chapter AS chapter, count(*) AS stopped FROM places WHERE stopped GROUP BY ALL),
+risks AS (SELECT s.*, count(*) AS at_risk FROM stops s JOIN places p
+          ON p.app_id = s.app_id AND p.book_id = s.book_id AND p.furthest_chapter >= s.chapter GROUP BY ALL)
+SELECT app_id, book_id, chapter, at_risk, stopped,
+       product(1 - stopped / at_risk) OVER (PARTITION BY app_id, book_id ORDER BY chapter) AS survival
+FROM risks
+"""
+
+# Sequences of two and three books; longer ones are rare and follow the same rule.
+SHORT_BOOK_SEQUENCES_SQL = f"""
+WITH starts AS (SELECT app_id, reader_id, book_id, min(read_ms) AS start FROM ({TIMED_VALID_READS_SQL})
+                WHERE app_id IN ('10001', '20001') GROUP BY ALL),
+enough AS (SELECT app_id, greatest(10, 0.002 * count(DISTINCT reader_id)) AS least FROM starts GROUP BY app_id),
+pairs AS (SELECT a.app_id, a.reader_id, b.start, [a.book_id, b.book_id] AS books
+          FROM starts a JOIN starts b ON a.app_id = b.app_id AND a.reader_id = b.reader_id AND a.start < b.start),
+triples AS (SELECT a.app_id, a.reader_id, list_append(a.books, b.book_id) AS books
+            FROM pairs a JOIN starts b ON a.app_id = b.app_id AND a.reader_id = b.reader_id AND a.start < b.start)
+SELECT app_id, books, count(*) AS readers
+FROM (SELECT app_id, reader_id, books FROM pairs UNION ALL SELECT * FROM triples) JOIN enough USING (app_id)
+GROUP BY app_id, books, least HAVING count(*) >= least
+"""

@@ -23,6 +23,7 @@ from chapterlens.sources import catalog as cat
 from chapterlens.sources import visits as visit_source
 from chapterlens.sources.days import missing_days, scan_days
 from chapterlens.sources.publish import completed_days, mark_complete, read_partitions, write_partitions
+from chapterlens.sources.revisions import RevisedDays, day_digests
 from chapterlens.tables import last_day, on_days, read_table
 from chapterlens.workspace import materialize, run_folder
 
@@ -33,13 +34,24 @@ SUMMARY_SCHEMA = f"{TOTALS_SCHEMA}, dau bigint, revenue bigint, per_user decimal
 VALUE_SCHEMA = f"ds date, book_id string, app_id string, value {value_ops.VALUE_TYPE}, name string, author string, provider string"
 
 
-def day_active_users(spark: SparkSession, data_dir: str, days: list[str]) -> DataFrame:
-    """Active users of the listed days; only their visit lines are read."""
-    log = on_days(read_table(spark, data_dir, "visit_log"), days)
-    mapped = visit_source.map_app_keys(visit_source.ingest_visits(log), read_table(spark, data_dir, "app_keys"))
+def _active_users(visit_log: DataFrame, app_keys: DataFrame, days: Sequence[str]) -> DataFrame:
+    log = on_days(visit_log, days)
+    mapped = visit_source.map_app_keys(visit_source.ingest_visits(log), app_keys)
     return audience.daily_active_users(visit_source.valid_visits(mapped), log)
 
 
+def day_active_users(spark: SparkSession, data_dir: str, days: Sequence[str]) -> DataFrame:
+    """Active users of the listed days; only their visit lines are read."""
+    return _active_users(read_table(spark, data_dir, "visit_log"), read_table(spark, data_dir, "app_keys"), days)
+
+
+def summary_of_days(read_log: DataFrame, visit_log: DataFrame, app_keys: DataFrame, days: Sequence[str]) -> DataFrame:
+    """Headline rows of the listed days; only their lines are read."""
+    lines = on_days(read_log, days)
+    totals = audience.totals_with_revenue(valid_reads(with_category(reads_from_log(lines))))
+    return summary.daily_summary(totals, None, _active_users(visit_log, app_keys, days), lines)
+
+
 def days_with_lines(log: DataFrame, days: Sequence[str]) -> set[str]:
     """Those of the days for which the log has any line."""
     return {row["ds"].isoformat() for row in on_days(log, days).select("ds").distinct().collect()}
@@ -112,11 +124,8 @@ def publish_days(spark: SparkSession, data_dir: str, days: Sequence[str] | None
     days = sorted(set(days))
     pending = sorted(days_with_lines(read_log, sorted(set(days) - completed_days(spark, out))))
     if pending:
-        lines = on_days(read_log, pending)
-        valid = valid_reads(with_category(reads_from_log(lines)))
-        totals = audience.totals_with_revenue(valid)
-        rows = summary.daily_summary(totals, None, day_active_users(spark, data_dir, pending), lines)
-        write_partitions(rows, f"{out}/daily_summary")
+        logs = (read_table(spark, data_dir, name) for name in ("read_log", "visit_log", "app_keys"))
+        write_partitions(summary_of_days(*logs, pending), f"{out}/daily_summary")
         mark_complete(spark, out, arrived_days(spark, data_dir, pending))
     elif not completed_days(spark, out):
         return spark.createDataFrame([], SUMMARY_SCHEMA)
@@ -124,6 +133,17 @@ def publish_days(spark: SparkSession, data_dir: str, days: Sequence[str] | None
     return published.select(*HEADLINE_COLUMNS, "revenue", "per_user")
 
 
+def revise_days(read_log: DataFrame, visit_log: DataFrame, app_keys: DataFrame, delivery: int, root: str) -> DataFrame:
+    """Publish new days, and again those whose lines have changed since; returns all that is published under ``root``.
+
+    Only days with lines in both logs are published.  ``delivery`` is the number of
+    this run; each day tells the run that last published it and how many have.
+    """
+    table = RevisedDays(read_log.sparkSession, root, SUMMARY_SCHEMA)
+    table.publish(day_digests(read_log, visit_log), lambda days: summary_of_days(read_log, visit_log, app_keys, days), delivery)
+    return table.read()
+
+
 def book_value_job(
     spark: SparkSession,
     data_dir: str,

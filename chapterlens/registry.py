@@ -101,4 +101,10 @@ QUERIES = {
     "log_day_alerts": insights.log_day_alerts,
     "paid_after_free": insights.paid_after_free,
     "audience_cube": insights.audience_cube,
+    "reader_recommendations": insights.reader_recommendations,
+    "audience_overlap": insights.audience_overlap,
+    "reading_quantiles": insights.reading_quantiles,
+    "chapter_survival": insights.chapter_survival,
+    "value_breaks": insights.value_breaks,
+    "book_sequences": insights.book_sequences,
 }

@@ -5,13 +5,18 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+from fractions import Fraction
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from chapterlens.operators import related
+from chapterlens.operators import breaks, related, sequences
 from chapterlens.operators.arrivals import log_day_alerts
 from chapterlens.plans import insights, insights_sql
+from chapterlens.plans.daily_sql import BILLED_READS_SQL, VALID_READS_SQL
 from chapterlens.sources.reader_days import ReaderDays
+from chapterlens.sources.revisions import RevisedDays, day_digests
 from chapterlens.tables import on_days
 from tests.compare import assert_matches_sql, spark_rows
 
@@ -21,6 +26,9 @@ CASES = [
     (insights.log_day_alerts, insights_sql.LOG_DAY_ALERTS_SQL),
     (insights.paid_after_free, insights_sql.PAID_AFTER_FREE_SQL),
     (insights.audience_cube, insights_sql.AUDIENCE_CUBE_SQL),
+    (insights.reader_recommendations, insights_sql.READER_RECOMMENDATIONS_SQL),
+    (insights.audience_overlap, insights_sql.AUDIENCE_OVERLAP_SQL),
+    (insights.chapter_survival, insights_sql.CHAPTER_SURVIVAL_SQL),
 ]
 
 
@@ -87,3 +95,96 @@ def test_missing_and_partial_days_are_told_from_quiet_weekdays(spark):
     assert states["read", 10] == "missing" and states["read", 17] == "partial"
     assert {state for (name, _), state in states.items() if name == "visit"} == {"missing"}
     assert log_day_alerts({"read": log.limit(0), "visit": log.limit(0)}).count() == 0
+
+
+def test_book_sequences_match_sql_up_to_three_books(spark, sf001, duck_sf001):
+    found = insights.book_sequences(spark, sf001).where("size(books) <= 3")
+    assert_matches_sql(found, duck_sf001, insights_sql.SHORT_BOOK_SEQUENCES_SQL)
+
+
+def test_book_sequences_skip_books_and_ignore_those_started_at_once(spark):
+    orders = [["a", "b", "c", "d"], ["a", "x", "b", "c", "d"], ["b", "a", "c", "d"]]
+    rows = [(f"r{i}", book, 10 * n + repeat) for i, order in enumerate(orders) for n, book in enumerate(order) for repeat in (0, 5)]
+    rows += [("r9", book, 7) for book in "abcd"]
+    reads = spark.createDataFrame(rows, "reader_id string, book_id string, read_ms bigint")
+    found = {("".join(row.books), row.readers) for row in sequences.book_sequences(reads, 0.0, 2).collect()}
+    expected = {}
+    for order in orders:
+        for size in (2, 3, 4, 5):
+            for some in itertools.combinations(order, size):
+                expected["".join(some)] = expected.get("".join(some), 0) + 1
+    assert found == {(books, n) for books, n in expected.items() if n >= 2}
+    assert sequences.book_sequences(reads.limit(0)).count() == 0
+
+
+def test_reading_quantiles_are_within_half_a_percent(spark, sf001, duck_sf001):
+    days = duck_sf001.sql(
+        f"SELECT date_trunc('week', ds)::DATE AS week, app_id, count(DISTINCT (book_id, chapter)) AS n FROM ({VALID_READS_SQL}) "
+        "WHERE app_id IN ('10001', '20001') GROUP BY ds, app_id, reader_id"
+    ).fetchall()
+    groups = {}
+    for week, app, n in days:
+        groups.setdefault((week, app), []).append(n)
+    rows = insights.reading_quantiles(spark, sf001).collect()
+    assert len(rows) == 5 * len(groups)
+    for row in rows:
+        values = groups[row.week, row.app_id]
+        assert row.reader_days == len(values) and row.chapters in values
+        assert sum(n < row.chapters for n in values) <= (row.percent + 0.5) / 100 * len(values)
+        assert sum(n <= row.chapters for n in values) >= (row.percent - 0.5) / 100 * len(values)
+
+
+def plain_stretches(values):
+    """Steady stretches, by the rule as it is stated, with fractions."""
+    n, total = len(values), sum(values)
+    apart = [abs(sum(values[:k]) - Fraction(k * total, n)) for k in range(1, n)]
+    variance = Fraction(sum(v * v for v in values), n) - Fraction(total, n) ** 2
+    if apart and max(apart) ** 2 > Fraction(1358, 1000) ** 2 * variance * n:
+        k = apart.index(max(apart)) + 1
+        return plain_stretches(values[:k]) + [(start + k, end + k) for start, end in plain_stretches(values[k:])]
+    return [(0, n)]
+
+
+def test_value_breaks_equal_a_plain_restatement(spark, sf001, duck_sf001):
+    pick = random.Random(2)
+    for _ in range(300):
+        values = [pick.randrange(4) + 9 * (i > pick.randrange(30)) for i in range(pick.randrange(1, 36))]
+        assert sorted(breaks.steady_stretches(np.array(values))) == plain_stretches(values)
+    worth = {}
+    for book, app, day, value in duck_sf001.sql(
+        f"SELECT book_id, app_id, ds, sum(CASE WHEN is_paid THEN 225 ELSE 25 END)::BIGINT FROM ({BILLED_READS_SQL}) WHERE book_id <> '' GROUP BY ALL"
+    ).fetchall():
+        worth.setdefault((book, app), {})[day] = value
+    first = dt.date(2025, 3, 1)
+    expected = set()
+    for (book, app), days in worth.items():
+        values = [days.get(first + dt.timedelta(n), 0) for n in range(35)]
+        for start, end in plain_stretches(values):
+            mean = round(sum(values[start:end]) / 10_000 / (end - start), 9)
+            expected.add((book, app, first + dt.timedelta(start), first + dt.timedelta(end - 1), mean))
+    rows = insights.value_breaks(spark, sf001).collect()
+    assert {(*row[:4], round(row.daily_value, 9)) for row in rows} == expected and len(rows) == len(expected)
+
+
+def test_changed_days_are_published_again_and_others_stay(spark, tmp_path):
+    first, second = (dt.date(2025, 1, n) for n in (1, 2))
+    reads = spark.createDataFrame([(first, "a"), (first, "a"), (second, "b")], "ds date, line string")
+    table = RevisedDays(spark, str(tmp_path), "ds date, lines bigint")
+
+    def run(log, delivery):
+        return table.publish(day_digests(log, reads), lambda days: on_days(log, days).groupBy("ds").agg(F.count("*").alias("lines")), delivery)
+
+    assert table.read().count() == 0
+    assert run(reads.where("line = 'a'"), 1) == [str(first)]
+    assert run(reads.orderBy("line", ascending=False), 2) == [str(second)]
+    assert run(reads, 3) == []
+    changed = reads.union(reads.where("line = 'a'").limit(1))
+
+    def stopped(days):
+        raise RuntimeError("stopped")
+
+    with pytest.raises(RuntimeError):
+        table.publish(day_digests(changed, reads), stopped, 4)
+    assert sorted(map(tuple, table.read().select("ds", "lines", "delivery", "revision").collect())) == [(first, 2, 1, 1), (second, 1, 2, 1)]
+    assert run(changed, 5) == [str(first)]
+    assert sorted(map(tuple, table.read().select("ds", "lines", "delivery", "revision").collect())) == [(first, 3, 5, 2), (second, 1, 2, 1)]
