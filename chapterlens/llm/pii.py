@@ -14,6 +14,8 @@ distinct codes and their counts, whose size does not depend on the number of
 documents; the models are fitted to that table.
 
 Null and empty texts have no spans.  Offsets count code points, ends exclusive.
+Repeated rows get the same spans each time, an empty table gives no rows, and columns
+other than ``doc_id`` and ``text`` are ignored.
 """
 
 from __future__ import annotations
@@ -42,13 +44,28 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-KEY = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,200}(?![A-Za-z0-9_-])")
+KEY = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20,}+")
 TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra)\b\.?"
-PERSON = re.compile(rf"(?<=\b)(?:{TITLE} )[A-Z]\w+(?: [A-Z]\w+)?")
+TITLED = re.compile(rf"{TITLE} ")
+NAME = r"[A-Z][^\W\d_]+(?:[-'’][A-Z][^\W\d_]+)?"
+PERSON = re.compile(rf"\b{TITLE} {NAME}(?: {NAME})?|\b{NAME}(?: {NAME}){{1,2}}")
+#: Common first names in English, German, French and Spanish.
+FIRST_NAMES = set(
+    "Ahmed Alexander Alice Amanda Andrea Andreas Andrew Angela Anna Anne Anthony Antonio Barbara Benjamin Brian Carlos Carmen Carol"
+    " Catherine Charles Christian Christine Christopher Claudia Daniel David Deborah Donald Edward Elena Elizabeth Emily Emma Eric"
+    " Fatima Felix Fernando Francisco Frank François Gabriel George Hannah Hans Heather Helen Henry Isabel Isabelle Jacob Jacques"
+    " James Jan Jane Javier Jean Jennifer Jessica Joachim John Jonathan Jorge Joseph José Juan Julia Jürgen Karen Karl Katharina"
+    " Kevin Klaus Laura Lisa Louis Lucas Luis Manuel Marco Margaret Maria Marie Mark Markus Martin Mary Matthew María Michael Michel"
+    " Miguel Mohammed Monika Nancy Nathalie Nicole Olivia Pablo Patricia Patrick Paul Pedro Peter Philippe Pierre Rachel Rebecca"
+    " Richard Robert Ruth Samuel Sandra Sara Sarah Sebastian Simon Sofia Sophie Stefan Stephen Steven Susan Susanne Thomas Ursula"
+    " Victoria William Wolfgang".split()
+)
 
 KEY_WORDS = re.compile(r"(?i)(?:token|secret|api[_ -]?key|password|passwd|credential|bearer)\W{0,4}$")
 PERSON_WORDS = re.compile(r"(?i)(?:dear|contact|by|from|regards|signed|ask for)\W{1,3}$")
 KEY_PREFIXES = ("sk-", "ghp_", "xox", "AKIA", "AIza")
+#: Capital words that follow each other for other reasons are candidates only behind one of these, with nothing but a colon between.
+INTRODUCTION = re.compile(r"(?i)\b(?:dear|contact|by|regards|signed|ask for|name|author|attn)(?::|,\n)? $")
 #: Words in a candidate that speak against it: names of files and places in code, and roles that titles stand before.
 NO_KEY = re.compile(r"(?i)test|example|version|release|[a-z]{12}")
 NO_PERSON = re.compile(r"\b(?:President|Minister|Chairman|Speaker|Director)\b")
@@ -135,11 +152,14 @@ def candidates(text: str) -> Iterator[tuple[str, int, int, int]]:
                 2 if KEY_WORDS.search(text, max(0, m.start() - 24), m.start()) else 1,
             )
             yield "key", *m.span(), _code(0, votes, (min(3, len(found) // 16), min(3, 8 * digits // len(found))))
-    for m in PERSON.finditer(text) if re.search(TITLE, text) else ():
+    for m in PERSON.finditer(text):
         words = m.group().split()
+        titled, known, role = TITLED.match(m.group()), not FIRST_NAMES.isdisjoint(words), NO_PERSON.search(m.group())
+        if not (titled or known) and (role or not INTRODUCTION.search(text, max(0, m.start() - 16), m.start())):
+            continue
         votes = (
-            2 if len(words) == 3 else 1,
-            0 if NO_PERSON.search(m.group()) else 1,
+            2 if titled and len(words) == 3 else 1,
+            0 if role else 2 if known else 1,
             2 if PERSON_WORDS.search(text, max(0, m.start() - 16), m.start()) else 1,
         )
         yield "person", *m.span(), _code(1, votes, (len(words), min(3, len(words[-1]) // 4)))
@@ -178,13 +198,15 @@ def estimate_truth(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> n
     The first estimate is the mean vote; pseudo-counts keep chances off 0 and 1.
     """
     truth = np.clip(votes.mean(axis=1) / 2, 0.05, 0.95)
+    trust = max(1.0, counts.sum() / 10)
     for _ in range(rounds):
         log = np.zeros((len(votes), 2))
         for side, weight in enumerate((counts * (1 - truth), counts * truth)):
             log[:, side] = math.log(weight.sum() + 1)
             for labeler in range(votes.shape[1]):
-                # A labeler is taken to be better than chance: its votes start with counts in its favour.
-                chance = np.bincount(votes[:, labeler], weight, 3) + ((2, 2, 0.5) if side == 0 else (0.5, 2, 2))
+                # A labeler is taken to be better than chance: its votes start with counts in its favour, a share of all.
+                favour = np.array((2, 2, 0.5) if side == 0 else (0.5, 2, 2)) * trust
+                chance = np.bincount(votes[:, labeler], weight, 3) + favour
                 log[:, side] += np.log(chance / chance.sum())[votes[:, labeler]]
         truth = 1 / (1 + np.exp(np.clip(log[:, 0] - log[:, 1], -30, 30)))
     return truth

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -114,6 +115,21 @@ def test_access_keys_are_learnt_from_their_context(spark):
     assert masked[80] is None and masked[88] == LONG and "<KEY>" in masked[0] and keys[0] not in masked[0]
 
 
+def test_persons_without_a_title_and_long_keys_are_found(spark):
+    # Made-up names, keys and harmless look-alikes.
+    pick = random.Random(9)
+    key = "".join(pick.choice("abcdefABCDEF0123456789") for _ in range(700))
+    found = {
+        "Contact: John Smith for details": "John Smith", "a story by Maria Garcia": "Maria Garcia", "so Dr. Jane Doe said": "Dr. Jane Doe",
+        f'token = "{key}" end': key, "we saw The Long River there": None, "signed by President Lincoln Park": None,
+        "see release_notes_version_12_and_more now": None,
+    }
+    texts = [text for text in found for _ in range(20)]
+    for row in pii.personal_data(documents(spark, texts)).collect():
+        text = texts[row.doc_id]
+        assert [text[s.start : s.end] for s in row.spans] == ([found[text]] if found[text] else []), text
+
+
 def test_quality_counts_and_verdicts(spark):
     good = [prose(i, 200) for i in range(60)]
     shouted = " ".join(f"{w.upper()}!!" for w in prose(99, 200).split())
@@ -128,6 +144,38 @@ def test_quality_counts_and_verdicts(spark):
     assert (rows[0].n_words, rows[0].base_failed, rows[0].kept) == (0, True, False)
 
 
+LINE = "Once upon a time, there was a river, and it ran past the town."
+CARD = f"<aside class=related><article><p>{LINE}</p></article></aside>"
+
+
+@pytest.mark.parametrize("html, lines", [
+    (f"<form><nav>menu</nav><article><p>{LINE}</p></article>{CARD}</form>", 1),
+    (f"<div class='has-sidebar'><p>{LINE}</p><p>{LINE}</p></div>", 2),
+    (f"<form id=notice><div><p>{LINE}</p><p>{LINE}</p></div><div class=ad>buy</div></form>", 2),
+    (f"<div>{LINE}<br>{LINE}</div><div id=box><p>Small, box.</p></div>", 1),
+    (f"<div>{LINE}<div><p>{LINE}</p><p>{LINE}</p></div>{LINE}</div>", 4),
+    (f"<div><p>{LINE}</p></div><div class=comments>{f'<p>{LINE}</p>' * 9}</div>", 1),
+])
+def test_articles_in_unusual_places_stay_whole(html, lines):
+    text = page_text.main_text(html)
+    assert text.count("\n") == lines - 1 and LINE in text and not {"menu", "buy", "Small"} & set(text.split())
+
+
+def test_unclosed_tags_take_linear_time():
+    started = time.process_time()
+    assert page_text.main_text("<p>text" + "<a " * 200_000) == "text"
+    assert page_text.main_text("<p>text</p>" + " < " * 200_000).startswith("text")
+    assert time.process_time() - started < 5
+
+
+def test_pages_as_a_table(spark):
+    rows = [(1, "u", f"<p>{LINE}</p>", 5), (1, "u", f"<p>{LINE}</p>", 5), (None, None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, n_chars int")
+    found = [(row.page_id, row.text, row.n_chars) for row in page_text.page_texts(pages).collect()]
+    assert sorted(found, key=str) == [(1, LINE, len(LINE)), (1, LINE, len(LINE)), (None, "", 0)]
+    assert page_text.page_texts(pages.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("plain <b>words</b>", "plain words"), ("<p>one<p>two", "one\ntwo"), ("<p>cut o<a hre", "cut o"),
     ("<nav>menu</nav><article><h1>T &amp; U</h1><p>One,\n two</article><footer>end</footer>", "T & U\nOne, two"),
