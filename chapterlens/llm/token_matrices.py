@@ -102,6 +102,18 @@ def best_fit(pieces: list[Piece], capacity: int) -> list[Row]:
     return [row for rows in tree.rows for row in rows]
 
 
+def split_rows(rows: list[Row], capacity: int) -> tuple[list[Row], list[Row]]:
+    """Rows to write, and those with the most room, whose pieces wait for the next block: half a block of tokens at most."""
+    waiting, tokens = [], 0
+    for row in sorted(rows, key=lambda row: -row.room):
+        tokens += capacity - row.room
+        if row.room <= (1 - FULL) * capacity or tokens > BLOCK_TOKENS // 2:
+            break
+        waiting.append(row)
+    kept = set(map(id, waiting))
+    return [row for row in rows if id(row) not in kept], waiting
+
+
 def _batch(rows: list[Row], first_id: int, capacity: int) -> pa.RecordBatch:
     """Rows as an Arrow batch with consecutive ids."""
     columns: list[list] = [[] for _ in ARROW_SCHEMA]
@@ -145,11 +157,10 @@ def pack_token_matrices(docs: DataFrame, tokenizer_file: str, end_id: int = 1, c
             block.append(piece)
             tokens += len(piece)
             if tokens >= BLOCK_TOKENS:
-                rows = best_fit(block, capacity)
-                full = [row for row in rows if row.room <= (1 - FULL) * capacity] or rows
+                full, waiting = split_rows(best_fit(block, capacity), capacity)
                 yield from emit(full)
-                block = [] if full is rows else [p for row in rows if row.room > (1 - FULL) * capacity for p in row.pieces]
-                tokens = 0
+                block = [piece for row in waiting for piece in row.pieces]
+                tokens = sum(map(len, block))
         yield from emit(best_fit(block, capacity))
 
     return whole_texts(docs).mapInArrow(pack, SCHEMA)

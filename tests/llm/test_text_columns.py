@@ -197,6 +197,31 @@ def test_licences(spark):
     assert got == {(0, "Apache-2.0"), (1, "MIT"), (3, "GPL-3-or-later"), (4, "CC-BY-NC-4.0"), (4, "proprietary")}
 
 
+@pytest.mark.parametrize("text, licence", [
+    ("Licensed under the Apache License 2.0", "Apache-2.0"), ("SPDX-License-Identifier: MIT", "MIT"), ("BSD 3-Clause License", "BSD-3-Clause"),
+    ("# SPDX-License-Identifier: GPL-3.0-or-later", "GPL-3-or-later"), ("GNU General Public License v3.0", "GPL-3-only"),
+    ("GNU Lesser General Public License, version 2.1", "LGPL-2.1-only"), ("ISC License", "ISC"), ("the zlib license", "Zlib"),
+    ("licensed under a Creative Commons Attribution 4.0 International License", "CC-BY-4.0"),
+    ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0", "CC-BY-NC-SA-4.0"), ("Eclipse Public License - v 2.0", "EPL-2.0"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+    ("distributed under the terms of the Quiet Harbour Licence", "unknown"), ("SPDX-License-Identifier: Harbour-1.0", "unknown"),
+    ("a driving licence is needed here", None), ("she works at the Apache reservation, all year", None),
+])
+def test_common_licences_and_look_alikes(text, licence):
+    assert list(licences.licences_of(text)) == ([licence] if licence else [])
+
+
+def test_few_tokens_wait_for_the_next_block(monkeypatch):
+    monkeypatch.setattr(token_matrices, "BLOCK_TOKENS", 40_000)
+    pick, held = random.Random(3), []
+    for _ in range(30):
+        held += [token_matrices.Piece(1, 0, bytes(4 * pick.randrange(1100, 1900))) for _ in range(20)]
+        written, waiting = token_matrices.split_rows(token_matrices.best_fit(held, 2048), 2048)
+        assert sum(len(row.pieces) for row in written + waiting) == len(held)
+        held = [piece for row in waiting for piece in row.pieces]
+        assert sum(map(len, held)) <= 20_000
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [""]).limit(0)
     for result in (
