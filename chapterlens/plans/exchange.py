@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from chapterlens.plans.valuation import enrich_values
 from chapterlens.sources import catalog as cat
 from chapterlens.sources import exchange as ex
 from chapterlens.sources import visits as visit_source
+from chapterlens.sources.shareable import shareable_reads, shareable_visits
 from chapterlens.tables import last_day, read_table
 from chapterlens.workspace import run_folder
 
@@ -85,3 +87,16 @@ def export_book_value(
 def import_book_value(spark: SparkSession, data_dir: str, end: str | None = None, days: int = 30) -> DataFrame:
     """Read exported book value text back into typed rows."""
     return ex.parse_book_value(export_book_value(spark, data_dir, end, days))
+
+
+def shareable_logs(spark: SparkSession, data_dir: str, secret: str | None = None, out: str | None = None) -> DataFrame:
+    """Both logs without recognisable accounts and devices, stored by log and day under ``out``.
+
+    The same ``secret`` gives the same replacements on every run; without one, the run makes up its own.
+    """
+    secret = secret or secrets.token_hex(32)
+    path = out or run_folder(spark, "shareable_logs")
+    reads = shareable_reads(read_table(spark, data_dir, "read_log"), secret).withColumn("log", F.lit("read"))
+    visits = shareable_visits(read_table(spark, data_dir, "visit_log"), secret).withColumn("log", F.lit("visit"))
+    reads.unionByName(visits).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("log", "ds").parquet(path)
+    return spark.read.schema("line string, log string, ds date").parquet(path).select("log", "ds", "line")

@@ -101,6 +101,7 @@ QUERIES = {
     "log_day_alerts": insights.log_day_alerts,
     "paid_after_free": insights.paid_after_free,
     "audience_cube": insights.audience_cube,
+    "shareable_logs": exchange.shareable_logs,
     "reader_recommendations": insights.reader_recommendations,
     "audience_overlap": insights.audience_overlap,
     "reading_quantiles": insights.reading_quantiles,
