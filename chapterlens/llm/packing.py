@@ -10,7 +10,8 @@ number of pieces of each length.
 
 The pieces themselves stay distributed.  A piece's number among those of its
 length, counted within one of ``GROUPS`` groups of documents and shifted by the
-sizes of the groups before, tells its window and its place there.
+sizes of the groups before, tells its window and its place there.  Pieces as
+long as a sequence, the most common ones, fill one alone and need no number.
 
 Null and empty texts still have their end token.
 """
@@ -113,14 +114,16 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
     ``pieces`` has ``doc_id``, ``start`` and ``length`` and is read twice, so it
     should be stored.  The groups' sizes, at most ``GROUPS`` times ``capacity``
-    numbers, and the plan come to the driver.
+    numbers, and the plan come to the driver.  Sequences of one whole piece are
+    numbered after all others, with gaps.
     """
-    grouped = pieces.withColumn("piece_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(GROUPS)).cast("int"))
+    grouped = pieces.where(F.col("length") < capacity).withColumn("piece_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(GROUPS)).cast("int"))
     sizes = grouped.groupBy("length", "piece_group").count().toArrow()
-    table = np.zeros((capacity + 1, GROUPS), np.int64)
+    table = np.zeros((capacity, GROUPS), np.int64)
     table[sizes["length"].to_numpy(), sizes["piece_group"].to_numpy()] = sizes["count"].to_numpy()
     first = table.cumsum(axis=1) - table
-    plan = places(plan_windows({i: int(n) for i, n in enumerate(table.sum(axis=1)) if n}, capacity))
+    patterns = plan_windows({i: int(n) for i, n in enumerate(table.sum(axis=1)) if n}, capacity)
+    plan = places(patterns)
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, group: pd.Series, number: pd.Series) -> pd.DataFrame:
@@ -135,7 +138,12 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
     number = F.row_number().over(Window.partitionBy("length", "piece_group").orderBy("doc_id", "start"))
     placed = grouped.withColumn("piece_number", number).withColumn("place", place("length", "piece_group", "piece_number"))
-    return placed.select(*pieces.columns, "place.sequence_id", "place.offset")
+    whole = pieces.where(F.col("length") == capacity).select(
+        *pieces.columns,
+        (F.monotonically_increasing_id() + sum(pattern.repeats for pattern in patterns)).alias("sequence_id"),
+        F.lit(0).cast("long").alias("offset"),
+    )
+    return placed.select(*pieces.columns, "place.sequence_id", "place.offset").unionByName(whole)
 
 
 def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -1,15 +1,19 @@
 """Quality rules: counts of words, symbols and repeats, and divergence from the language.
 
 Each document is reduced to two histograms: its characters by class and the
-common words of its language.  The reference of a language is the mean of the
-normalised histograms over all its documents that pass the plain counts, so a
-very long one weighs no more than any other.  A document goes when the sum of
-its two Jensen-Shannon distances to the reference of its language is too large.  Short documents are judged by the plain counts alone, as their
-histograms are noise.
+common words of its language.  Both are compared with a fixed reference for
+running text, so a document's verdict doesn't depend on the others: the shares
+of common words follow Zipf's law, in the order in which each language uses
+them, and character classes differ little between languages in Latin script.  A
+document goes when the sum of its two Jensen-Shannon distances is too large.
+Short documents are judged by the plain counts alone, as their histograms are
+noise.
 
 Null and empty texts have no words and fail the plain counts.  A document with
-an unknown or null language is compared with the documents that share that
-value, on characters only.  Repeated rows and other columns change nothing.
+a language that has no list here, or none at all, is compared with the mean of
+the documents that share that value and pass the plain counts, on characters
+only.  Repeated rows of other texts and other columns change nothing, and an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -26,25 +30,32 @@ from pyspark.sql import functions as F
 from chapterlens.llm.texts import raw_texts, whole_texts
 from chapterlens.workspace import materialize
 
-#: Frequent function words by language.
+#: The commonest words of each language, most frequent first.
 COMMON_WORDS = {
     "en": "the of and to in a is that for it was on with as by at from this are or an be".split(),
     "fr": "de la le et les des en un du une que est pour qui dans par pas au sur avec ne se".split(),
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als".split(),
     "es": "de la que el en y a los del se las por un para con no una su al lo como es".split(),
+    "it": "di e il la che in a un per è del non una sono con si da le i della al dei".split(),
+    "pt": "de a o que e do da em um para é com não uma os no se na por mais as dos".split(),
+    "nl": "de van het een en in is dat op te zijn met voor niet die aan er om ook als dan maar".split(),
+    "sv": "och i att det som en på är av för med den till inte har de ett om var jag men sig".split(),
 }
 WORD_BINS = 1 + max(map(len, COMMON_WORDS.values()))
+#: Zipf's law: the commonest word is about every fifteenth, the next ones are a half, a third and so on as frequent.
+COMMONEST_SHARE = 0.065
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
-#: Character classes: lower case, upper case, digits, white space, punctuation, symbols, other scripts.
-CLASS_BINS = 7
+#: Shares of characters in running text: small letters with accented ones, capitals, digits, white space, punctuation, symbols, others.
+CLASS_SHARES = [0.775, 0.02, 0.01, 0.16, 0.025, 0.005, 0.005]
+CLASS_BINS = len(CLASS_SHARES)
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 #: From so many words on, the histograms are compared.
 MIN_WORDS_COMPARED = 40
 #: Sum of both distances that a very long document may have; 1 / sqrt(words) is added, as short histograms are noisier.
-MAX_DIVERGENCE = 0.35
+MAX_DIVERGENCE = 0.4
 
 SCHEMA = """doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long,
     n_repeat_words long, classes array<int>, common array<int>"""
@@ -54,6 +65,7 @@ def _character_classes() -> np.ndarray:
     """Class by byte; bytes that continue a character have the class after the last one."""
     table = np.full(256, 6)
     table[0x80:0xC0] = CLASS_BINS
+    table[0xC3] = 0  # begins the accented letters of western languages
     table[:0x80] = 5
     for values, kind in ((b"abcdefghijklmnopqrstuvwxyz", 0), (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", 1), (b"0123456789", 2),
                          (WHITE_SPACE, 3), (b".,;:?!'\"()-", 4)):
@@ -142,14 +154,16 @@ def quality_verdicts(
     measured = measured.withColumns({
         "base_failed": failed, "classes": _shares(F.col("classes")), "common": _shares(F.col("common")),
     })
-    usable = measured.filter(~F.col("base_failed") & (F.col("n_words") >= min_words_compared))
-    references = usable.groupBy(F.col("lang").alias("of_lang")).agg(
-        F.array(*(F.avg(F.col("classes")[i]) for i in range(CLASS_BINS))).alias("class_reference"),
-        F.array(*(F.avg(F.col("common")[i]) for i in range(WORD_BINS))).alias("word_reference"),
+    known = F.coalesce(F.col("lang").isin(*COMMON_WORDS), F.lit(False))
+    usable = measured.filter(~known & ~F.col("base_failed") & (F.col("n_words") >= min_words_compared))
+    means = usable.groupBy(F.col("lang").alias("of_lang")).agg(
+        F.array(*(F.avg(F.col("classes")[i]) for i in range(CLASS_BINS))).alias("class_means")
     )
-    compared = measured.join(references, F.col("lang").eqNullSafe(F.col("of_lang")), "left").withColumns({
-        "class_distance": _distance(F.col("classes"), F.col("class_reference")),
-        "word_distance": _distance(F.col("common"), F.col("word_reference")),
+    class_reference = F.when(known, F.array(*map(F.lit, CLASS_SHARES))).otherwise(F.col("class_means"))
+    shares = [COMMONEST_SHARE / rank for rank in range(1, WORD_BINS)]
+    compared = measured.join(means, F.col("lang").eqNullSafe(F.col("of_lang")), "left").withColumns({
+        "class_distance": _distance(F.col("classes"), class_reference),
+        "word_distance": F.when(known, _distance(F.col("common"), F.array(*map(F.lit, [1 - sum(shares), *shares])))).otherwise(0.0),
     })
     diverges = (F.col("n_words") >= min_words_compared) & (
         F.col("class_distance") + F.col("word_distance") > max_divergence + 1 / F.sqrt("n_words")

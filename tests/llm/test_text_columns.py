@@ -144,6 +144,62 @@ def test_quality_counts_and_verdicts(spark):
     assert (rows[0].n_words, rows[0].base_failed, rows[0].kept) == (0, True, False)
 
 
+#: Plain paragraphs written for the tests.
+PARAGRAPHS = {
+    "en": """The old mill stands at the end of the valley, where the road turns to the north and the river is at its widest.
+        It was built by a family of weavers, and for a hundred years it was the only place for miles that had work in the winter.
+        Today it is a museum, and on a good day it has more visitors than the village has people.""",
+    "fr": """Le vieux moulin se trouve au bout de la vallée, où la route tourne vers le nord et où la rivière est la plus large.
+        Il a été construit par une famille de tisserands, et pendant cent ans c'était le seul endroit de la région qui donnait
+        du travail en hiver. Le moulin est maintenant un musée, et les visiteurs viennent de tout le pays pour le voir.""",
+    "de": """Die alte Mühle steht am Ende des Tals, wo die Straße nach Norden abbiegt und der Fluss am breitesten ist. Sie wurde von
+        einer Familie von Webern gebaut und war in der Gegend hundert Jahre lang der einzige Ort, der im Winter Arbeit hatte.
+        Heute ist die Mühle ein Museum, und an guten Tagen hat sie mehr Besucher als das Dorf Einwohner.""",
+    "es": """El viejo molino está al final del valle, donde la carretera gira hacia el norte y el río es más ancho. Lo construyó una
+        familia de tejedores, y durante cien años fue el único lugar de la zona que daba trabajo en el invierno. Hoy el molino
+        es un museo, y en los días buenos tiene más visitantes que habitantes tiene el pueblo.""",
+    "it": """Il vecchio mulino si trova alla fine della valle, dove la strada gira verso il nord e il fiume è più largo. Fu costruito
+        da una famiglia di tessitori, e per cento anni fu il solo posto della zona che dava lavoro in inverno. Oggi il mulino è
+        un museo, e nei giorni buoni ha più visitatori di quanti abitanti ha il paese.""",
+    "nl": """De oude molen staat aan het einde van het dal, waar de weg naar het noorden draait en de rivier op zijn breedst is. Hij is
+        gebouwd door een familie van wevers, en honderd jaar lang was het de enige plaats in de streek die in de winter werk had.
+        Nu is de molen een museum, en op een goede dag zijn er meer bezoekers dan het dorp inwoners heeft.""",
+}
+
+
+def test_a_verdict_does_not_depend_on_other_documents(spark):
+    schema = "doc_id long, text string, lang string"
+    plain = [(i, text, lang) for i, (lang, text) in enumerate(PARAGRAPHS.items())]
+    tables = [(100 + i, " | ".join(f"{w.upper()} {n}" for n, w in enumerate(text.split())), lang) for i, text, lang in plain]
+    foreign = [(200, " ".join(text for lang, text in PARAGRAPHS.items() if lang != "en"), "en")]
+
+    def verdicts(rows):
+        return {r.doc_id: r.kept for r in quality.quality_verdicts(spark.createDataFrame(rows, schema)).collect()}
+
+    together = verdicts(plain + tables + foreign)
+    assert together == {i: i < 100 for i, *_ in plain + tables + foreign}
+    assert verdicts(tables[:1]) == {100: False} and verdicts(plain[:1]) == {0: True}
+
+
+def plain_quality_counts(text):
+    """The counts by their definitions, one window and one line at a time."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+    repeated = {i + k for i, window in enumerate(windows) if windows.count(window) > 1 for k in range(5)}
+    lines = text.split("\n")
+    again = [i for i, line in enumerate(lines) if re.search(r"[^\x20\x09-\x0D]", line) and line in lines[:i]]
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(again), len(repeated)
+
+
+def test_quality_counts_equal_plain_restatement(spark):
+    texts = random_texts(["a ", "b ", "a b ", "\n", " \n", "é|", "\x0b", "\x85", "\xa0", "#", "中 "], 800) + [
+        " ".join(random.Random(i).choices("abc", k=60)) for i in range(40)
+    ]
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    for r in quality.quality_verdicts(documents(spark, texts)).collect():
+        assert tuple(r[name] for name in names) == plain_quality_counts(texts[r.doc_id]), texts[r.doc_id]
+
+
 LINE = "Once upon a time, there was a river, and it ran past the town."
 CARD = f"<aside class=related><article><p>{LINE}</p></article></aside>"
 
