@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chapterlens.config import DEFAULT_RULES
-from chapterlens.operators import arrivals, breaks, cube, first_paid, intensity, overlap, recommend, related, sequences, survival
+from chapterlens.operators import arrivals, breaks, cube, first_paid, intensity, overlap, recommend, related, returning, sequences, survival
 from chapterlens.operators.reads import classify_billing, reads_from_log, timed_valid_reads, valid_classified_reads
 from chapterlens.plans import report
 from chapterlens.sources.reader_days import ReaderDays
-from chapterlens.tables import read_table
+from chapterlens.tables import in_days, read_table
 from chapterlens.workspace import materialize, run_folder
 
 
@@ -124,3 +124,9 @@ def book_sequences(spark: SparkSession, data_dir: str, min_share: float = 0.002,
         for app in DEFAULT_RULES.reading_apps
     ]
     return reduce(DataFrame.union, found)
+
+
+def reader_return_forecast(spark: SparkSession, data_dir: str, cutoff: str = "2025-03-28") -> DataFrame:
+    """How likely each reader of the three weeks up to ``cutoff`` is to read again in the week after it."""
+    reads = valid_classified_reads(in_days(read_table(spark, data_dir, "read_log"), end=cutoff))
+    return returning.return_forecast(reads, dt.date.fromisoformat(cutoff), DEFAULT_RULES.reading_apps)

@@ -108,4 +108,5 @@ QUERIES = {
     "chapter_survival": insights.chapter_survival,
     "value_breaks": insights.value_breaks,
     "book_sequences": insights.book_sequences,
+    "reader_return_forecast": insights.reader_return_forecast,
 }

@@ -7,18 +7,20 @@ import itertools
 import random
 from fractions import Fraction
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from chapterlens.operators import breaks, related, sequences
 from chapterlens.operators.arrivals import log_day_alerts
+from chapterlens.operators.returning import return_forecast
 from chapterlens.plans import insights, insights_sql
 from chapterlens.plans.daily_sql import BILLED_READS_SQL, VALID_READS_SQL
 from chapterlens.sources.reader_days import ReaderDays
 from chapterlens.sources.revisions import RevisedDays, day_digests
 from chapterlens.tables import on_days
-from tests.compare import assert_matches_sql, spark_rows
+from tests.compare import assert_matches_sql, register_views, spark_rows
 
 CASES = [
     (insights.also_read_books, insights_sql.ALSO_READ_BOOKS_SQL),
@@ -188,3 +190,46 @@ def test_changed_days_are_published_again_and_others_stay(spark, tmp_path):
     assert sorted(map(tuple, table.read().select("ds", "lines", "delivery", "revision").collect())) == [(first, 2, 1, 1), (second, 1, 2, 1)]
     assert run(changed, 5) == [str(first)]
     assert sorted(map(tuple, table.read().select("ds", "lines", "delivery", "revision").collect())) == [(first, 3, 5, 2), (second, 1, 2, 1)]
+
+
+def pairs_in_order(chances, returned):
+    """Share of pairs of a returning and a lost reader in which the first has the higher chance; equal ones count half."""
+    pairs = [(a > b) + (a == b) / 2 for a, x in zip(chances, returned) if x for b, y in zip(chances, returned) if not y]
+    return sum(pairs) / len(pairs)
+
+
+def test_return_forecast_against_the_following_week(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    con = duckdb.connect()
+    register_views(con, folder)
+    reads = con.sql(f"SELECT DISTINCT app_id, reader_id, ds FROM ({VALID_READS_SQL}) WHERE app_id IN ('10001', '20001')").fetchall()
+    cutoff = dt.date(2025, 3, 28)
+    expected, back = {}, set()
+    for app, reader, day in reads:
+        if 0 <= (cutoff - day).days < 21:
+            days, last = expected.get((app, reader), (0, day))
+            expected[app, reader] = days + 1, max(last, day)
+        elif 0 < (day - cutoff).days <= 7:
+            back.add((app, reader))
+    rows = insights.reader_return_forecast(spark, folder).collect()
+    assert {(r.app_id, r.reader_id): (r.days_read, r.last_day) for r in rows} == expected and len(rows) == len(expected)
+    for app in ("10001", "20001"):
+        own = [r for r in rows if r.app_id == app]
+        returned = [(app, r.reader_id) in back for r in own]
+        chances = [r.return_probability for r in own]
+        assert len(own) >= 1000 and 0 <= min(chances) and max(chances) <= 1
+        assert pairs_in_order(chances, returned) >= pairs_in_order([r.days_read for r in own], returned) - 0.01
+        assert abs(sum(chances) - sum(returned)) <= 0.05 * len(own)
+
+
+def test_return_forecast_of_odd_logs(spark):
+    day = dt.date(2025, 3, 28)
+    rows = [("a", "r", day), ("a", "r", day), ("a", "s", day - dt.timedelta(20)), ("a", "t", day - dt.timedelta(21)), ("b", "r", day)]
+    reads = spark.createDataFrame(rows, "app_id string, reader_id string, ds date")
+    later = reads.union(spark.createDataFrame([("a", "s", day + dt.timedelta(1)), ("a", "new", day + dt.timedelta(1))], reads.schema))
+    found = [sorted(map(tuple, return_forecast(table, day, ("a", "c")).collect())) for table in (reads, later)]
+    assert found[0] == found[1]
+    assert [row[:4] for row in found[0]] == [("a", "r", 1, day), ("a", "s", 1, day - dt.timedelta(20))]
+    young = return_forecast(reads.where("ds = '2025-03-28'"), day, ("a",)).collect()
+    assert [r.return_probability for r in young] == [0.5]
+    assert return_forecast(reads.limit(0), day, ("a",)).count() == 0
