@@ -77,5 +77,5 @@ def test_a_log_that_runs_ahead_loses_no_rows_of_the_other(spark, sf0001, tmp_pat
     for part in range(4):
         first, last = start + dt.timedelta(days=10 * part), start + dt.timedelta(days=10 * part + 9)
         reads.where(F.col("ds").between(first, last)).coalesce(1).write.mode("append").parquet(table_path(str(tmp_path), "read_log"))
-    streamed = stream_daily_summary(spark, str(tmp_path), state_retention="2 days")
+    streamed = stream_daily_summary(spark, str(tmp_path), state_retention="2 days", batch_bytes=1)
     assert_same_rows(spark_rows(streamed), spark_rows(daily.daily_summary(spark, sf0001)))
