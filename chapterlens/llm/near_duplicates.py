@@ -15,8 +15,11 @@ bounded size.  In each part, registers are compared with those of a fixed number
 leaders, and the most similar pairs that join all texts of the part are kept; only
 these few pairs are compared by their texts.  A link counts if the sets of five-word
 runs have a Jaccard similarity of at least 0.8.  Linked texts form a class.  A second
-turn deals the texts anew and looks for links between classes only.  So the
-work grows with the number of texts, however many of them are copies of one.
+turn deals the texts anew and looks for links between classes only.  These turns join
+most copies with few comparisons.  At last, all texts of a band that are still in
+different classes are compared, in pairs of blocks of bounded size, so no link is lost
+between texts that share a band.  That costs the square of a band's texts only where
+many of them are nearly, but not quite, similar enough.
 
 Exact copies are one text throughout.  Null and empty texts are copies of each
 other.  A text of fewer than five words is a single run.
@@ -196,6 +199,72 @@ def candidate_pairs(members: DataFrame, turn: int, least: float) -> DataFrame:
     ).distinct()
 
 
+def _apart(classes: np.ndarray, blocks: np.ndarray, row: int) -> np.ndarray:
+    """Which texts of a pair of blocks are to be compared with one of them."""
+    return (classes != classes[row]) & ((blocks != blocks[row]) | (blocks == blocks[0]).all())
+
+
+def _unusual(classes: np.ndarray) -> list[int]:
+    """The texts outside the largest class; each pair of different classes has one of them."""
+    names, counts = np.unique(classes, return_counts=True)
+    return np.flatnonzero(classes != names[counts.argmax()]).tolist()
+
+
+def _unsettled(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """The texts of each pair of blocks that may be similar enough to one of another class."""
+    enough = REGISTERS * least - SPREAD * math.sqrt(REGISTERS * least * (1 - least))
+    for batch in _parts(batches):
+        classes, blocks = batch["class_id"].to_numpy(), batch["block"].to_numpy()
+        registers = np.frombuffer(b"".join(batch["registers"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
+        chosen = np.zeros(len(classes), bool)
+        for row in _unusual(classes):
+            others = np.flatnonzero(_apart(classes, blocks, row))
+            near = others[np.count_nonzero(registers[others] == registers[row], axis=1) >= enough]
+            chosen[near] = True
+            chosen[row] |= len(near) > 0
+        if chosen.any():
+            yield batch.select(["band", "part", "block", "doc_id", "class_id"]).filter(pa.array(chosen))
+
+
+def _links(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Links that join the classes of each pair of blocks, from all pairs of texts of different classes."""
+    for batch in _parts(batches):
+        classes, blocks, ids = batch["class_id"].to_numpy().copy(), batch["block"].to_numpy(), batch["doc_id"].to_numpy()
+        runs = [np.unique(shingle_hashes(text)) for text in raw_texts(batch["text"])]
+        sizes = np.array(list(map(len, runs)))
+        ends = sizes.cumsum()
+        names, runs = np.unique(np.concatenate(runs), return_inverse=True)
+        links = []
+        for row in _unusual(classes):
+            others = np.flatnonzero(_apart(classes, blocks, row))
+            if len(others):
+                own = np.zeros(len(names), bool)
+                own[runs[ends[row] - sizes[row] : ends[row]]] = True
+                common = np.add.reduceat(own[runs], ends - sizes, dtype=np.int64)[others]
+                for other in others[common >= least * (sizes[row] + sizes[others] - common)]:
+                    if classes[other] != classes[row]:
+                        links.append(sorted((ids[row], ids[other])))
+                        classes[classes == classes[other]] = classes[row]
+        links = np.array(links, np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(links[:, 0]), pa.array(links[:, 1])], names=["one", "other"])
+
+
+def remaining_links(members: DataFrame, text: DataFrame, least: float) -> DataFrame:
+    """Links between all texts that share a band and are in different classes."""
+    mixed = members.groupBy("band").agg(F.ceil(F.count("*") / PART).alias("blocks"), F.min("class_id").alias("first"), F.max("class_id").alias("last"))
+    dealt = members.join(mixed.filter("first != last").select("band", "blocks"), "band").withColumn(
+        "block", F.pmod(F.xxhash64("doc_id", "band"), "blocks")
+    ).withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    part = F.least("block", "with") * F.col("blocks") + F.greatest("block", "with")
+    dealt = dealt.select("band", part.alias("part"), "block", "doc_id", "class_id", "registers")
+    unsettled = materialize(dealt.repartition("band", "part").sortWithinPartitions("band", "part").mapInArrow(
+        lambda batches: _unsettled(batches, least), "band long, part long, block long, doc_id long, class_id long"
+    ), "unsettled")
+    return unsettled.join(text, "doc_id").repartition("band", "part").sortWithinPartitions("band", "part").mapInArrow(
+        lambda batches: _links(batches, least), "one long, other long"
+    ).distinct()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``doc_id`` and the least ``class_id`` it is linked to, for pairs ``one`` < ``other``.
 
@@ -235,14 +304,18 @@ def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -
     members = members.join(members.groupBy("band").count().filter("count > 1"), "band")
     members = materialize(members.join(texts.select("doc_id", "registers"), "doc_id"), "members")
     classes, compared = texts.select("doc_id", F.col("doc_id").alias("class_id")).limit(0), None
+
+    def current() -> DataFrame:
+        return members.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+
     for turn in range(len(FORESTS)):
-        current = members.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-        pairs = candidate_pairs(current, turn, min_similarity)
+        pairs = candidate_pairs(current(), turn, min_similarity)
         compared = materialize(pairs.subtract(compared) if compared else pairs, "pairs")
         links = compared.join(text.toDF("one", "text"), "one").join(text.toDF("other", "other_text"), "other").mapInArrow(
             lambda batches: _similar(batches, min_similarity), "one long, other long"
         )
         classes = connected(links.union(classes.select("class_id", "doc_id")))
+    classes = connected(remaining_links(current(), text, min_similarity).union(classes.select("class_id", "doc_id")))
     classes = texts.select("digest", "doc_id").join(classes, "doc_id", "left").select(
         "digest", F.coalesce("class_id", "doc_id").alias("class_id")
     )

@@ -50,6 +50,14 @@ def test_large_groups_around_the_least_similarity_stay_whole(spark):
     assert found_classes(spark, texts) == expected
 
 
+def test_no_link_is_lost_when_texts_are_dealt_into_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART", 4)
+    texts = [edited(prose(7, 1000), 0.0145, i) for i in range(60)]
+    expected = plain_classes(texts)
+    assert 10 < len(set(expected.values())) < 55
+    assert found_classes(spark, texts) == expected
+
+
 def test_near_duplicates_that_repeat_a_line_often_are_found(spark):
     texts = [prose(300 + i, 100) for i in range(12)]
     texts += [" ".join([*text.split()[:20] * 20, text]) for text in texts]
