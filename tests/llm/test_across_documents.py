@@ -58,6 +58,13 @@ def test_no_link_is_lost_when_texts_are_dealt_into_many_parts(spark, monkeypatch
     assert found_classes(spark, texts) == expected
 
 
+def test_one_of_each_class_is_kept_when_texts_are_dealt_into_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART", 4)
+    texts = [edited(prose(8, 1000), 0.0145, i) for i in range(60)]
+    kept = corpus_pipeline.keep_one_of_each(spark, documents(spark, texts), "")
+    assert {row.doc_id for row in kept.collect()} == set(plain_classes(texts).values())
+
+
 def test_near_duplicates_that_repeat_a_line_often_are_found(spark):
     texts = [prose(300 + i, 100) for i in range(12)]
     texts += [" ".join([*text.split()[:20] * 20, text]) for text in texts]
