@@ -15,12 +15,16 @@ MEASURES = {"books": ("book_id",), "readers": ("reader_id",), "chapter_reads": (
 def audience_cube(reads: DataFrame) -> DataFrame:
     """Distinct books, readers and chapter reads for each of the 16 subsets of ``LEVELS``; a column outside is null.
 
-    Repeats are removed before the levels are made, for each measure on its own
-    columns, so the rows that are multiplied are as few and as short as can be.
+    All rows of what is counted are brought together once.  Its levels are made and
+    told apart in place, so the rows that are multiplied are never shuffled.
     """
+    subsets = F.array(*[
+        F.struct(*[(F.col(name) if level >> at & 1 else F.lit(None)).alias(name) for at, name in enumerate(LEVELS)], F.lit(level).alias("level"))
+        for level in reversed(range(1 << len(LEVELS)))
+    ])
     counted = []
     for name, columns in MEASURES.items():
-        distinct = reads.select(*LEVELS, *columns).distinct()
-        level = distinct.cube(*LEVELS).agg(F.count_distinct(*columns).alias("n"), F.grouping_id().alias("level"))
-        counted.append(level.select(*LEVELS, "level", *[(F.col("n") if name == other else F.lit(0)).alias(other) for other in MEASURES]))
+        together = reads.select(*LEVELS, *columns).distinct().repartition(*columns)
+        each = together.select(*columns, F.inline(subsets)).distinct().groupBy(*LEVELS, "level").agg(F.count("*").alias("n"))
+        counted.append(each.select(*LEVELS, "level", *[(F.col("n") if name == other else F.lit(0)).alias(other) for other in MEASURES]))
     return reduce(DataFrame.union, counted).groupBy(*LEVELS, "level").agg(*[F.sum(name).alias(name) for name in MEASURES]).drop("level")
