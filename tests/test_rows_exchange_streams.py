@@ -59,6 +59,14 @@ def test_ingest_read_log_is_stored_by_day(spark, sf0001, tmp_path):
     assert len(days) == rows.select("ds").distinct().count() > 0
 
 
+def test_lines_of_a_day_are_brought_together_before_they_are_stored(spark, sf0001, tmp_path):
+    lines = spark.read.parquet(f"{sf0001}/read_log.parquet")
+    lines.repartition(5, "line").write.parquet(str(tmp_path / "read_log.parquet"))
+    rows = daily.ingest_read_log(spark, str(tmp_path), out=str(tmp_path / "parsed"))
+    files = [len(list(day.glob("*.parquet"))) for day in (tmp_path / "parsed").glob("ds=*")]
+    assert files == [1] * rows.select("ds").distinct().count()
+
+
 def test_book_completion_matches_sql(spark, sf001, duck_sf001):
     from chapterlens.plans.daily_sql import BOOK_COMPLETION_SQL
 
