@@ -21,6 +21,9 @@ different classes are compared, in pairs of blocks of bounded size, so no link i
 between texts that share a band.  That costs the square of a band's texts only where
 many of them are nearly, but not quite, similar enough.
 
+Only texts that share a band with another are ever compared.  These are picked out where they
+are read and stored once, so the other texts are never shuffled.
+
 Exact copies are one text throughout.  Null and empty texts are copies of each
 other.  A text of fewer than five words is a single run.
 """
@@ -49,6 +52,8 @@ PART, LEADERS = 1024, 32
 FORESTS = 2, 6
 #: Standard deviations by which a pair may agree on fewer registers than expected before its texts are not compared.
 SPREAD = 4
+#: Bits of a bitmap as Spark makes them, bits for each id that is marked there, and bitmaps sent to every task: 64 MB at most.
+BITMAP_BITS, BITS_PER_ID, MOST_BITMAPS = 32768, 16, 16384
 STEP = np.uint64(0xD1342543DE82EF95)
 
 
@@ -291,6 +296,20 @@ def connected(links: DataFrame) -> DataFrame:
         ).filter("one != other").distinct(), "links")
 
 
+def likely_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is one of the different ``ids``, and a few others, without a shuffle of the rows.
+
+    Every id sets a bit in one of several bitmaps, which are small enough to be sent to
+    all tasks.  Beyond ``MOST_BITMAPS`` more of the other rows are kept.
+    """
+    bitmaps = min(MOST_BITMAPS, 1 + ids.count() * BITS_PER_ID // BITMAP_BITS)
+    number = F.xxhash64("doc_id")
+    bitmap, bit = F.pmod(number, F.lit(bitmaps)), F.pmod(F.shiftrightunsigned(number, 40), F.lit(BITMAP_BITS))
+    marked = ids.groupBy(bitmap.alias("bitmap")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substr("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(marked), bitmap == F.col("bitmap")).filter(F.getbit(byte, (bit % 8).cast("int")) == 1).select(rows.columns)
+
+
 def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """``doc_id`` and ``class_id``, the least id of the documents that it repeats, for each document."""
     sketches = materialize(whole_texts(docs).mapInArrow(_sketch, "doc_id long, digest binary, bands array<long>, registers binary"), "sketches")
@@ -299,10 +318,10 @@ def duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -
             F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"), F.any_value("registers").alias("registers")
         ), "texts"
     )
-    text = whole_texts(docs)
     members = texts.select("doc_id", F.explode("bands").alias("band"))
     members = members.join(members.groupBy("band").count().filter("count > 1"), "band")
     members = materialize(members.join(texts.select("doc_id", "registers"), "doc_id"), "members")
+    text = materialize(likely_among(whole_texts(docs), members.select("doc_id").distinct()), "compared-texts")
     classes, compared = texts.select("doc_id", F.col("doc_id").alias("class_id")).limit(0), None
 
     def current() -> DataFrame:

@@ -65,6 +65,28 @@ def test_one_of_each_class_is_kept_when_texts_are_dealt_into_many_parts(spark, m
     assert {row.doc_id for row in kept.collect()} == set(plain_classes(texts).values())
 
 
+def test_texts_that_resemble_no_other_are_not_read_again(spark, monkeypatch):
+    read, remaining_links = [], near_duplicates.remaining_links
+
+    def links(members, text, least):
+        read.extend(row.doc_id for row in text.collect())
+        return remaining_links(members, text, least)
+
+    monkeypatch.setattr(near_duplicates, "remaining_links", links)
+    text = prose(1, 200)
+    texts = [text, *(prose(seed, 200) for seed in range(2, 8)), edited(text, 0.005, 1), text]
+    assert found_classes(spark, texts) == plain_classes(texts)
+    assert sorted(read) == [0, 7]
+
+
+def test_rows_of_given_ids_are_found_among_many(spark):
+    rows, ids = spark.range(-50_000, 50_000).toDF("doc_id"), spark.range(-50_000, 50_000, 10).toDF("doc_id")
+    found = near_duplicates.likely_among(rows, ids)
+    assert found.join(ids, "doc_id").count() == 10_000
+    assert found.count() < 20_000
+    assert near_duplicates.likely_among(rows, ids.limit(0)).count() == 0
+
+
 def test_near_duplicates_that_repeat_a_line_often_are_found(spark):
     texts = [prose(300 + i, 100) for i in range(12)]
     texts += [" ".join([*text.split()[:20] * 20, text]) for text in texts]
